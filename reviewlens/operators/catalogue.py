@@ -20,6 +20,7 @@ from reviewlens.functions.columns import (
     usd_cents,
     usd_price,
 )
+from reviewlens.operators.cleaning import CLEANED_APPS_SQL, CLEANED_REVIEWS_SQL
 from reviewlens.operators.review_marts import game_review_stats
 from reviewlens.schemas import GAMES_COLUMNS
 
@@ -106,3 +107,56 @@ def games_analytics(
     if limit is not None:
         mart = mart.orderBy(F.col("total_reviews").desc(), F.col("appid").asc()).limit(limit)
     return mart.select(*GAMES_COLUMNS)
+
+
+# DuckDB statements stating the same results over the raw tables.
+
+CONTROLLER_SUPPORT_LABELS_SQL = """
+SELECT appid, CASE WHEN bool_or(category_id = 75) THEN 'Full' ELSE 'Partial' END AS controller_support
+FROM application_categories
+WHERE category_id IN (75, 307) AND appid IS NOT NULL
+GROUP BY appid
+"""
+
+_GAMES_UNCAPPED_BODY = f"""
+WITH cleaned_reviews AS ({CLEANED_REVIEWS_SQL}),
+cleaned_apps AS ({CLEANED_APPS_SQL}),
+stats AS (
+  SELECT appid,
+         count(recommendationid) AS total_reviews,
+         count(*) FILTER (WHERE is_positive) AS positive_reviews,
+         CAST((2 * sum(CAST(round(playtime_hours * 10) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10
+           AS avg_playtime_hours
+  FROM cleaned_reviews GROUP BY appid
+),
+genre AS (
+  SELECT ag.appid, arg_min(g.name, ag.genre_id) AS genre
+  FROM application_genres ag JOIN genres g ON g.id = ag.genre_id
+  WHERE ag.appid IS NOT NULL
+  GROUP BY ag.appid
+),
+controller AS ({CONTROLLER_SUPPORT_LABELS_SQL})
+SELECT a.appid, a.name, a.release_date, a.mat_final_price, a.mat_currency, a.recommendations_total,
+       a.metacritic_score, a.supported_languages, a.mat_achievement_count, g.genre,
+       s.total_reviews, s.positive_reviews, s.avg_playtime_hours,
+       coalesce(c.controller_support, 'None') AS controller_support,
+       CAST(year(a.release_date) AS INTEGER) AS release_year,
+       CASE WHEN s.total_reviews <> 0
+            THEN CAST((2000 * s.positive_reviews + s.total_reviews) // (2 * s.total_reviews) AS DOUBLE) / 10
+       END AS positive_rate,
+       CASE WHEN a.mat_currency = 'USD' THEN coalesce(a.mat_final_price, 0.0) / 100.0 ELSE 0.0 END AS price,
+       CASE WHEN a.mat_currency = 'USD' THEN coalesce(a.mat_final_price, 0.0) ELSE 0.0 END
+         * CAST(s.total_reviews AS DOUBLE) * 30.0 / 100.0 AS estimated_revenue,
+       CASE WHEN a.supported_languages IS NULL THEN -1
+            ELSE CAST(len(string_split(a.supported_languages, ',')) AS INTEGER) END AS language_count
+FROM cleaned_apps a
+JOIN stats s ON s.appid = a.appid
+LEFT JOIN genre g ON g.appid = a.appid
+LEFT JOIN controller c ON c.appid = a.appid
+"""
+
+GAMES_ANALYTICS_UNCAPPED_SQL = _GAMES_UNCAPPED_BODY
+
+GAMES_ANALYTICS_SQL = f"""
+SELECT * FROM ({_GAMES_UNCAPPED_BODY}) games ORDER BY total_reviews DESC, appid ASC LIMIT 5000
+"""

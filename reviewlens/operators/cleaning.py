@@ -24,12 +24,19 @@ from reviewlens.schemas import CLEANED_APP_COLUMNS, CLEANED_REVIEW_COLUMNS
 REVIEW_REQUIRED = ["appid", "author_steamid", "voted_up", "timestamp_created"]
 APP_REQUIRED = ["appid", "name"]
 
-# Preference among rows sharing a review id: latest date first, then every
-# output column ascending (strings by code point, false before true), nulls last.
-REVIEW_PREFERENCE = [F.col("review_date").desc_nulls_last()] + ascending_nulls_last(
-    [c for c in CLEANED_REVIEW_COLUMNS if c != "review_date"]
-)
-APP_PREFERENCE = ascending_nulls_last(CLEANED_APP_COLUMNS)
+
+
+def review_preference() -> list:
+    """Order among rows sharing a review id: latest date first, then every output
+    column ascending (strings by code point, false before true), nulls last."""
+    return [F.col("review_date").desc_nulls_last()] + ascending_nulls_last(
+        [c for c in CLEANED_REVIEW_COLUMNS if c != "review_date"]
+    )
+
+
+def app_preference() -> list:
+    """Order among rows sharing an appid: every converted output column ascending, nulls last."""
+    return ascending_nulls_last(CLEANED_APP_COLUMNS)
 
 
 def review_candidates(raw: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def review_candidates(raw: DataFrame) -> DataFrame:
 
 def pick_reviews(candidates: DataFrame) -> DataFrame:
     """One row per ``recommendationid`` (null ids form one group) by the review preference."""
-    return keep_first(candidates, "recommendationid", REVIEW_PREFERENCE).select(*CLEANED_REVIEW_COLUMNS)
+    return keep_first(candidates, "recommendationid", review_preference()).select(*CLEANED_REVIEW_COLUMNS)
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
@@ -97,9 +104,68 @@ def app_candidates(raw: DataFrame) -> DataFrame:
 
 def pick_apps(candidates: DataFrame) -> DataFrame:
     """One row per ``appid``: the smallest by the converted output columns."""
-    return keep_first(candidates, "appid", APP_PREFERENCE).select(*CLEANED_APP_COLUMNS)
+    return keep_first(candidates, "appid", app_preference()).select(*CLEANED_APP_COLUMNS)
 
 
 def clean_apps(raw: DataFrame) -> DataFrame:
     """Raw catalogue export -> cleaned games, one row per appid."""
     return pick_apps(app_candidates(raw))
+
+
+# DuckDB statements stating the same results over the raw tables (registered
+# as views named after the tables); tests compare the operators with them.
+
+CLEANED_REVIEWS_SQL = """
+SELECT recommendationid, appid, author_steamid, playtime_hours, author_playtime_at_review, language,
+       review_text, review_date, is_positive, votes_up, votes_funny, weighted_vote_score, steam_purchase
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY recommendationid
+      ORDER BY review_date DESC NULLS LAST, recommendationid ASC NULLS LAST, appid ASC NULLS LAST,
+               author_steamid ASC NULLS LAST, playtime_hours ASC NULLS LAST,
+               author_playtime_at_review ASC NULLS LAST, language ASC NULLS LAST, review_text ASC NULLS LAST,
+               is_positive ASC NULLS LAST, votes_up ASC NULLS LAST, votes_funny ASC NULLS LAST,
+               weighted_vote_score ASC NULLS LAST, steam_purchase ASC NULLS LAST) AS pick
+  FROM (
+    SELECT recommendationid, appid, author_steamid,
+           coalesce(floor((author_playtime_forever + 3) / 6) / 10.0, 0.0) AS playtime_hours,
+           author_playtime_at_review, language, review_text,
+           CASE WHEN regexp_full_match(timestamp_created, '[0-9]+')
+                  THEN DATE '1970-01-01' + CAST(floor(TRY_CAST(timestamp_created AS BIGINT) / 86400) AS INTEGER)
+                WHEN regexp_full_match(timestamp_created, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+                  THEN TRY_CAST(substr(timestamp_created, 1, 10) AS DATE)
+           END AS review_date,
+           coalesce(lower(trim(voted_up)) = 'true', false) AS is_positive,
+           votes_up, votes_funny, weighted_vote_score, steam_purchase
+    FROM reviews
+    WHERE appid IS NOT NULL AND author_steamid IS NOT NULL AND voted_up IS NOT NULL
+      AND timestamp_created IS NOT NULL
+  ) converted
+) ranked
+WHERE pick = 1 AND review_date IS NOT NULL
+"""
+
+CLEANED_APPS_SQL = """
+SELECT appid, name, type, is_free, release_date, metacritic_score, recommendations_total, mat_final_price,
+       mat_currency, supported_languages, mat_achievement_count
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY appid
+      ORDER BY appid ASC NULLS LAST, name ASC NULLS LAST, type ASC NULLS LAST, is_free ASC NULLS LAST,
+               release_date ASC NULLS LAST, metacritic_score ASC NULLS LAST, recommendations_total ASC NULLS LAST,
+               mat_final_price ASC NULLS LAST, mat_currency ASC NULLS LAST, supported_languages ASC NULLS LAST,
+               mat_achievement_count ASC NULLS LAST) AS pick
+  FROM (
+    SELECT appid, name, type, is_free,
+           CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(release_date AS DATE) END AS release_date,
+           TRY_CAST(metacritic_score AS INTEGER) AS metacritic_score,
+           coalesce(TRY_CAST(trunc(TRY_CAST(recommendations_total AS DOUBLE)) AS INTEGER), 0) AS recommendations_total,
+           mat_final_price, mat_currency, supported_languages,
+           TRY_CAST(mat_achievement_count AS INTEGER) AS mat_achievement_count
+    FROM applications
+    WHERE appid IS NOT NULL AND name IS NOT NULL AND type = 'game' AND trim(name) <> ''
+  ) converted
+) ranked
+WHERE pick = 1
+"""

@@ -13,7 +13,10 @@ from pyspark.sql import types as T
 
 from reviewlens.functions.columns import rating_tier
 from reviewlens.functions.ordering import exact_positions
+from reviewlens.operators.catalogue import GAMES_ANALYTICS_SQL, GAMES_ANALYTICS_UNCAPPED_SQL
+from reviewlens.operators.cleaning import CLEANED_APPS_SQL
 from reviewlens.operators.review_marts import numbered
+from reviewlens.schemas import GAMES_COLUMNS
 
 EXPLORE_SORTS = ("total_reviews", "positive_rate", "avg_playtime_hours", "price", "recommendations_total")
 
@@ -91,7 +94,7 @@ def trim_top_reviewed(
         .filter(F.col("__pos") > F.col("__drop"))
         .drop("__pos", "__drop")
     )
-    return kept.unionByName(partial.select(*games.columns))
+    return kept.select(*games.columns).unionByName(partial.select(*games.columns))
 
 
 def dashboard_view(
@@ -173,3 +176,60 @@ def explore_games(
 def catalogue_search(apps: DataFrame, text: str | None) -> DataFrame:
     """Cleaned games whose name contains ``text``, case-insensitively, as (appid, name)."""
     return search_games(apps.select("appid", "name"), text)
+
+
+# DuckDB statements stating the same results over the raw tables.
+
+_FILLED_COLUMNS = """
+  coalesce(appid, 0) AS appid, name, release_date, coalesce(mat_final_price, 0) AS mat_final_price, mat_currency,
+  coalesce(recommendations_total, 0) AS recommendations_total, coalesce(metacritic_score, 0) AS metacritic_score,
+  supported_languages, coalesce(mat_achievement_count, 0) AS mat_achievement_count, genre,
+  coalesce(total_reviews, 0) AS total_reviews, coalesce(positive_reviews, 0) AS positive_reviews,
+  coalesce(avg_playtime_hours, 0) AS avg_playtime_hours, controller_support,
+  coalesce(release_year, 0) AS release_year, coalesce(positive_rate, 0) AS positive_rate,
+  coalesce(price, 0) AS price, coalesce(estimated_revenue, 0) AS estimated_revenue,
+  coalesce(language_count, 0) AS language_count
+"""
+
+_GAME_COLUMN_LIST = ", ".join(GAMES_COLUMNS)
+
+DASHBOARD_VIEW_SQL = f"""
+WITH filled AS (SELECT {_FILLED_COLUMNS} FROM ({GAMES_ANALYTICS_SQL}) games),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY total_reviews DESC, appid ASC) AS rank_, count(*) OVER () AS rows_
+  FROM filled
+)
+SELECT {_GAME_COLUMN_LIST} FROM ranked WHERE rows_ <= 20 OR rank_ > ceil(rows_ / 100.0)
+"""
+
+SERVED_GAMES_SQL = f"SELECT {_FILLED_COLUMNS} FROM ({GAMES_ANALYTICS_SQL}) games"
+
+SLICER_OPTIONS_SQL = f"""
+WITH games AS ({GAMES_ANALYTICS_SQL})
+SELECT 'genre' AS facet, genre AS value, CAST(row_number() OVER (ORDER BY genre) AS INTEGER) AS position
+FROM (SELECT DISTINCT genre FROM games WHERE genre IS NOT NULL AND genre <> '') g
+UNION ALL
+SELECT 'year', CAST(release_year AS VARCHAR), CAST(row_number() OVER (ORDER BY release_year DESC) AS INTEGER)
+FROM (SELECT DISTINCT release_year FROM games WHERE release_year > 1990) y
+"""
+
+EXPLORE_GAMES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_reviews DESC, appid) AS INTEGER) AS position,
+       appid, name, genre, total_reviews, positive_rate, avg_playtime_hours, price, recommendations_total,
+       CASE WHEN positive_rate >= 80 THEN 'good' WHEN positive_rate >= 50 THEN 'mixed' ELSE 'poor' END AS tier
+FROM ({DASHBOARD_VIEW_SQL}) view_
+ORDER BY total_reviews DESC, appid
+LIMIT 50
+"""
+
+TRIM_TOP_REVIEWED_CATALOGUE_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (ORDER BY total_reviews DESC, appid ASC) AS rank_, count(*) OVER () AS rows_
+  FROM ({GAMES_ANALYTICS_UNCAPPED_SQL}) games
+)
+SELECT appid, name, genre, total_reviews, positive_reviews, avg_playtime_hours, positive_rate, price,
+       estimated_revenue, release_year
+FROM ranked WHERE rows_ <= 20 OR rank_ > ceil(rows_ / 100.0)
+"""
+
+GAME_NAME_SEARCH_SQL = f"SELECT appid, name FROM ({CLEANED_APPS_SQL}) apps"

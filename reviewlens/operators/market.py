@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import mean_of_tenths, rating_tier, tenths
+from reviewlens.operators.catalogue import GAMES_ANALYTICS_SQL
+from reviewlens.operators.dashboard import DASHBOARD_VIEW_SQL
 from reviewlens.operators.review_marts import numbered
 
 # The seven USD price bands of the price chart: (order, label, low, high), inclusive, in dollars.
@@ -160,3 +162,93 @@ def top_revenue_games(games: DataFrame, k: int = 15) -> DataFrame:
     return numbered(top, order, name="rank").select(
         "rank", "appid", "name", "estimated_revenue", "price", "total_reviews"
     )
+
+
+# DuckDB statements stating the same results over the raw tables.
+
+RELEASE_TREND_SQL = f"""
+SELECT CAST(release_year AS INTEGER) AS release_year, count(*) AS games
+FROM ({DASHBOARD_VIEW_SQL}) view_
+WHERE release_year > 1990
+GROUP BY release_year
+ORDER BY release_year
+"""
+
+GENRE_MIX_SQL = f"""
+SELECT genre, count(*) FILTER (WHERE price = 0) AS free_games, count(*) FILTER (WHERE price > 0) AS paid_games,
+       count(*) AS total_games
+FROM ({DASHBOARD_VIEW_SQL}) view_
+WHERE genre IS NOT NULL AND genre <> ''
+GROUP BY genre
+ORDER BY total_games DESC, genre ASC
+"""
+
+GENRE_MIX_TOP15_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (ORDER BY total_games DESC, genre ASC) AS rank_ FROM ({GENRE_MIX_SQL}) mix
+)
+SELECT genre, free_games, paid_games, total_games, CAST(rank_ AS INTEGER) AS position FROM ranked WHERE rank_ <= 15
+UNION ALL
+SELECT 'Others (Misc)', CAST(sum(free_games) AS BIGINT), CAST(sum(paid_games) AS BIGINT),
+       CAST(sum(total_games) AS BIGINT), 16
+FROM ranked WHERE rank_ > 15 HAVING count(*) > 0
+"""
+
+PRICE_BAND_RATINGS_SQL = f"""
+WITH bands(band_order, band, lo, hi) AS (
+  VALUES (1, 'Free', 0.0, 0.0), (2, '$1-$5', 0.01, 5.0), (3, '$6-$10', 5.01, 10.0), (4, '$11-$20', 10.01, 20.0),
+         (5, '$21-$30', 20.01, 30.0), (6, '$31-$50', 30.01, 50.0), (7, '$51+', 50.01, 9999.0)
+),
+per_band AS (
+  SELECT b.band_order, count(*) AS games, sum(CAST(round(v.positive_rate * 10) AS BIGINT)) AS tenths
+  FROM ({DASHBOARD_VIEW_SQL}) v
+  JOIN bands b ON v.price >= CAST(b.lo AS DOUBLE) AND v.price <= CAST(b.hi AS DOUBLE)
+  GROUP BY b.band_order
+)
+SELECT CAST(b.band_order AS INTEGER) AS band_order, b.band, coalesce(p.games, 0) AS games,
+       coalesce(CAST((2 * p.tenths + p.games) // (2 * p.games) AS DOUBLE) / 10, 0.0) AS avg_positive_rate
+FROM bands b LEFT JOIN per_band p ON p.band_order = b.band_order
+ORDER BY b.band_order
+"""
+
+FREE_PAID_SPLIT_SQL = f"""
+SELECT count(*) FILTER (WHERE price = 0) AS free_games, count(*) FILTER (WHERE price > 0) AS paid_games
+FROM ({DASHBOARD_VIEW_SQL}) view_
+"""
+
+RATING_TIER_COUNTS_SQL = f"""
+WITH tiers(tier) AS (VALUES ('good'), ('mixed'), ('poor')),
+counted AS (
+  SELECT CASE WHEN positive_rate >= 80 THEN 'good' WHEN positive_rate >= 50 THEN 'mixed' ELSE 'poor' END AS tier,
+         count(*) AS games
+  FROM ({DASHBOARD_VIEW_SQL}) view_ GROUP BY 1
+)
+SELECT t.tier, coalesce(c.games, 0) AS games FROM tiers t LEFT JOIN counted c ON c.tier = t.tier
+"""
+
+TOP_GENRES_BY_REVENUE_SQL = f"""
+WITH per_genre AS (
+  SELECT genre, sum(CAST(round(coalesce(estimated_revenue, 0) * 100) AS BIGINT)) AS cents
+  FROM ({DASHBOARD_VIEW_SQL}) view_
+  WHERE genre IS NOT NULL AND genre <> ''
+  GROUP BY genre
+)
+SELECT genre, CAST(cents AS DOUBLE) / 100.0 AS revenue,
+       CAST(row_number() OVER (ORDER BY cents DESC, genre ASC) AS INTEGER) AS position
+FROM per_genre
+ORDER BY cents DESC, genre ASC
+LIMIT 10
+"""
+
+_REVENUE_LEADERS = """
+SELECT CAST(row_number() OVER (ORDER BY estimated_revenue DESC, appid ASC) AS INTEGER) AS rank,
+       appid, name, estimated_revenue, price, total_reviews
+FROM ({source}) games_
+WHERE price > 0 AND estimated_revenue > 0
+ORDER BY estimated_revenue DESC, appid ASC
+LIMIT 15
+"""
+
+TOP_REVENUE_GAMES_SQL = _REVENUE_LEADERS.format(source=DASHBOARD_VIEW_SQL)
+
+REVENUE_LEADERBOARD_CLI_SQL = _REVENUE_LEADERS.format(source=GAMES_ANALYTICS_SQL)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import mean_of_tenths, percent_one_decimal, tenths
+from reviewlens.operators.cleaning import CLEANED_APPS_SQL, CLEANED_REVIEWS_SQL
 from reviewlens.schemas import DAILY_COLUMNS, GAME_STATS_COLUMNS, TOP_GAMES_COLUMNS
 
 
@@ -193,3 +194,69 @@ def enriched_reviews(reviews: DataFrame, apps: DataFrame) -> DataFrame:
 def numbered(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """Adds a 1-based position to an already bounded (top-k) result."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+# DuckDB statements stating the same results over the raw tables.
+
+_CLEANED = f"WITH cleaned_reviews AS ({CLEANED_REVIEWS_SQL}), cleaned_apps AS ({CLEANED_APPS_SQL})"
+
+DAILY_REVIEW_SUMMARY_SQL = f"""
+{_CLEANED}
+SELECT strftime(review_date, '%Y-%m-%d') AS review_date,
+       count(recommendationid) AS total_reviews,
+       count(*) FILTER (WHERE is_positive) AS positive_reviews,
+       CAST((2 * sum(CAST(round(playtime_hours * 10) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10
+         AS avg_playtime_hours,
+       count(DISTINCT appid) AS unique_games,
+       count(DISTINCT author_steamid) AS unique_reviewers,
+       count(recommendationid) - count(*) FILTER (WHERE is_positive) AS negative_reviews
+FROM cleaned_reviews
+GROUP BY review_date
+ORDER BY review_date
+"""
+
+GAME_REVIEW_STATS_SQL = f"""
+{_CLEANED}
+SELECT appid,
+       count(recommendationid) AS total_reviews,
+       count(*) FILTER (WHERE is_positive) AS positive_reviews,
+       CAST((2 * sum(CAST(round(playtime_hours * 10) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10
+         AS avg_playtime_hours
+FROM cleaned_reviews
+GROUP BY appid
+"""
+
+TOP_GAMES_SQL = f"""
+{_CLEANED}, stats AS (
+  SELECT appid,
+         count(recommendationid) AS total_reviews,
+         count(*) FILTER (WHERE is_positive) AS positive_reviews,
+         CAST((2 * sum(CAST(round(playtime_hours * 10) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10
+           AS avg_playtime_hours,
+         count(DISTINCT author_steamid) AS unique_reviewers
+  FROM cleaned_reviews GROUP BY appid
+)
+SELECT a.appid, a.name, s.total_reviews, s.positive_reviews, s.avg_playtime_hours, s.unique_reviewers,
+       a.recommendations_total, a.metacritic_score, a.mat_final_price AS price,
+       s.total_reviews - s.positive_reviews AS negative_reviews,
+       CASE WHEN s.total_reviews <> 0
+            THEN CAST((2000 * s.positive_reviews + s.total_reviews) // (2 * s.total_reviews) AS DOUBLE) / 10
+       END AS positive_rate
+FROM stats s JOIN cleaned_apps a ON a.appid = s.appid
+ORDER BY a.recommendations_total DESC, a.appid ASC
+LIMIT 50
+"""
+
+RECENT_DAILY_TREND_SQL = f"""
+SELECT * FROM (
+  SELECT * FROM ({DAILY_REVIEW_SUMMARY_SQL}) daily ORDER BY review_date DESC LIMIT 90
+) recent
+ORDER BY review_date
+"""
+
+ENRICHED_REVIEWS_SQL = f"""
+{_CLEANED}
+SELECT r.recommendationid, r.appid, r.author_steamid, r.playtime_hours, r.review_date, r.is_positive,
+       r.review_text, a.name, a.is_free, a.metacritic_score, a.mat_final_price, a.recommendations_total
+FROM cleaned_reviews r JOIN cleaned_apps a ON a.appid = r.appid
+"""
