@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from reviewlens.schemas import RAW_SCHEMAS
 
 # CSV dialect of the exports: header row, quoted multi-line values, quotes
-# escaped by doubling, white space kept as it is.
+# escaped by doubling, white space kept as it is. Null is written as \N and an
+# empty string as "", so the two stay apart through a round trip.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -23,7 +24,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\\N",
-    "emptyValue": "",
 }
 
 
@@ -126,12 +126,3 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Creates a small marker file, replacing any earlier one."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
