@@ -1,53 +1,66 @@
-"""Predicting a review's recommendation from its text with a Spark ML pipeline.
+"""Predicting a review's recommendation from its text.
 
-Tokens are the lower-cased letter-and-digit runs of any script (``\\p{L}`` and
-``\\p{N}``), so Chinese, Cyrillic or emoji-laden text never fails the job.
-Word and character features are hashed into fixed-size vectors (no
-vocabulary is collected to the driver), weighted by IDF and fed to a
-logistic regression trained with class weights, so a skewed vote split does
-not collapse the model onto the majority label. Training and scoring are
-distributed Spark ML stages.
+The model is naive Bayes over word presence, written as DataFrame
+aggregations so that training and scoring are ordinary distributed jobs:
+
+* Tokens are the lower-cased letter-and-digit runs of any script (``\\p{L}``
+  and ``\\p{N}``), so Chinese, Cyrillic or emoji-laden text never fails.
+* Training counts, per word, the positive and negative training reviews that
+  contain it (a partial/final aggregation keyed by word). Words in fewer than
+  ``min_reviews`` training reviews are dropped: the export is full of one-off
+  junk tokens, whose smoothed ratios would only add noise.
+* A word's weight is its smoothed log-ratio of presence rates; a review's
+  log-odds are the class prior plus the weights of its distinct words, and
+  the probability is their logistic transform.
+
+Only words present in a review contribute, so review length does not tilt
+the prediction toward either class.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HELD_OUT_EVERY = 10
+MIN_REVIEWS = 10
+TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def labelled_texts(reviews: DataFrame) -> DataFrame:
     """Cleaned reviews with non-blank text, labelled by their vote."""
     return reviews.filter(F.col("review_text").isNotNull() & (F.trim(F.col("review_text")) != F.lit(""))).select(
-        "recommendationid",
-        "review_text",
-        "is_positive",
-        F.col("is_positive").cast("double").alias("label"),
+        "recommendationid", "review_text", "is_positive"
     )
 
 
-def sentiment_pipeline(num_features: int = 1 << 16) -> Pipeline:
-    words = RegexTokenizer(
-        inputCol="review_text", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False, toLowercase=True
-    )
-    bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
-    word_tf = HashingTF(inputCol="words", outputCol="word_tf", numFeatures=num_features)
-    bigram_tf = HashingTF(inputCol="bigrams", outputCol="bigram_tf", numFeatures=num_features)
-    word_idf = IDF(inputCol="word_tf", outputCol="word_idf", minDocFreq=2)
-    bigram_idf = IDF(inputCol="bigram_tf", outputCol="bigram_idf", minDocFreq=2)
-    features = VectorAssembler(inputCols=["word_idf", "bigram_idf"], outputCol="features")
-    model = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", maxIter=60, regParam=0.02, elasticNetParam=0.0
+def distinct_words(texts: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per (review, distinct word)."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col("review_text")), F.lit(TOKEN_PATTERN), 0))
+    return texts.select(*keep, F.explode(words).alias("word"))
+
+
+def fit_word_weights(
+    train: DataFrame, min_reviews: int = MIN_REVIEWS, smoothing: float = 1.0
+) -> tuple[DataFrame, Column]:
+    """Per-word log-ratio weights and the prior log-odds (a scalar subquery column)."""
+    positives = train.select(F.count_if(F.col("is_positive"))).scalar()
+    negatives = train.select(F.count_if(~F.col("is_positive"))).scalar()
+    counts = (
+        distinct_words(train, ["is_positive"])
+        .groupBy("word")
+        .agg(F.count_if(F.col("is_positive")).alias("__a"), F.count_if(~F.col("is_positive")).alias("__b"))
+        .filter(F.col("__a") + F.col("__b") >= F.lit(min_reviews))
     )
-    return Pipeline(stages=[words, bigrams, word_tf, bigram_tf, word_idf, bigram_idf, features, model])
+    s = F.lit(smoothing)
+    weight = F.log((F.col("__a") + s) / (positives + s * 2)) - F.log((F.col("__b") + s) / (negatives + s * 2))
+    prior = F.log(positives.cast("double") / negatives.cast("double"))
+    return counts.select("word", weight.alias("weight")), prior
 
 
-def review_sentiment(reviews: DataFrame, held_out_every: int = HELD_OUT_EVERY) -> DataFrame:
+def review_sentiment(
+    reviews: DataFrame, held_out_every: int = HELD_OUT_EVERY, min_reviews: int = MIN_REVIEWS
+) -> DataFrame:
     """Trains on reviews whose id is not a multiple of ``held_out_every`` and scores the rest.
 
     Returns one row per held-out review: its label, the predicted probability
@@ -57,17 +70,22 @@ def review_sentiment(reviews: DataFrame, held_out_every: int = HELD_OUT_EVERY) -
     held_out = F.pmod(F.col("recommendationid"), F.lit(held_out_every)) == 0
     train = data.filter(F.col("recommendationid").isNotNull() & ~held_out)
     test = data.filter(held_out)
-    positive_share = train.select(F.avg("label")).scalar()
-    weighted = train.withColumn(
-        "weight",
-        F.when(F.col("label") == 1.0, F.lit(0.5) / positive_share).otherwise(F.lit(0.5) / (F.lit(1.0) - positive_share)),
+    weights, prior = fit_word_weights(train, min_reviews)
+    evidence = (
+        distinct_words(test, ["recommendationid"])
+        .join(weights, "word")
+        .groupBy("recommendationid")
+        .agg(F.sum("weight").alias("__evidence"))
     )
-    model = sentiment_pipeline().fit(weighted)
-    scored = model.transform(test.withColumn("weight", F.lit(1.0)))
-    probability = vector_to_array(F.col("probability")).getItem(1)
-    return scored.select(
-        "recommendationid",
-        "is_positive",
-        probability.alias("probability"),
-        (probability >= F.lit(0.5)).alias("predicted"),
+    log_odds = prior + F.coalesce(F.col("__evidence"), F.lit(0.0))
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds))
+    return (
+        test.select("recommendationid", "is_positive")
+        .join(evidence, "recommendationid", "left")
+        .select(
+            "recommendationid",
+            "is_positive",
+            probability.alias("probability"),
+            (probability >= F.lit(0.5)).alias("predicted"),
+        )
     )
