@@ -58,6 +58,32 @@ def primary_genre(app_genres: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
+def attach_genre(apps: DataFrame, primary: DataFrame | None = None) -> DataFrame:
+    """Adds ``genre``: null for an app absent from ``primary``; ``Unknown`` for all without a genre source."""
+    if primary is None:
+        return apps.withColumn("genre", F.lit("Unknown"))
+    return apps.join(primary, "appid", "left")
+
+
+def attach_review_stats(apps: DataFrame, stats: DataFrame) -> DataFrame:
+    """Adds the per-app review measures; apps without reviews drop out."""
+    return apps.join(stats, "appid")
+
+
+def attach_controller(games: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Adds ``controller_support``; no match, or no label source, gives ``None``."""
+    if labels is None:
+        return games.withColumn("controller_support", F.lit("None"))
+    return games.join(labels, "appid", "left").withColumn(
+        "controller_support", F.coalesce(F.col("controller_support"), F.lit("None"))
+    )
+
+
+def most_reviewed(games: DataFrame, k: int = 5000) -> DataFrame:
+    """The ``k`` rows with the most reviews (ties: smaller appid), a bounded top-k."""
+    return games.orderBy(F.col("total_reviews").desc(), F.col("appid").asc()).limit(k)
+
+
 def games_analytics(
     reviews: DataFrame,
     apps: DataFrame,
@@ -73,16 +99,9 @@ def games_analytics(
     match, ``controller_support`` is ``None``. ``limit`` keeps the most-reviewed
     games (ties: smaller appid); ``None`` keeps all.
     """
-    stats = game_review_stats(reviews)
-    games = apps.join(stats, "appid")
-    if app_genres is not None and genres is not None:
-        games = games.join(primary_genre(app_genres, genres), "appid", "left")
-    else:
-        games = games.withColumn("genre", F.lit("Unknown"))
-    if app_categories is not None:
-        games = games.join(controller_support_labels(app_categories), "appid", "left")
-    else:
-        games = games.withColumn("controller_support", F.lit(None).cast("string"))
+    primary = primary_genre(app_genres, genres) if app_genres is not None and genres is not None else None
+    labels = controller_support_labels(app_categories) if app_categories is not None else None
+    games = attach_controller(attach_review_stats(attach_genre(apps, primary), game_review_stats(reviews)), labels)
     mart = games.select(
         "appid",
         "name",
@@ -97,7 +116,7 @@ def games_analytics(
         "total_reviews",
         "positive_reviews",
         "avg_playtime_hours",
-        F.coalesce(F.col("controller_support"), F.lit("None")).alias("controller_support"),
+        "controller_support",
         release_year("release_date").alias("release_year"),
         percent_one_decimal(F.col("positive_reviews"), F.col("total_reviews")).alias("positive_rate"),
         usd_price().alias("price"),
@@ -105,7 +124,7 @@ def games_analytics(
         language_count().alias("language_count"),
     )
     if limit is not None:
-        mart = mart.orderBy(F.col("total_reviews").desc(), F.col("appid").asc()).limit(limit)
+        mart = most_reviewed(mart, limit)
     return mart.select(*GAMES_COLUMNS)
 
 

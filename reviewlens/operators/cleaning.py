@@ -39,6 +39,16 @@ def app_preference() -> list:
     return ascending_nulls_last(CLEANED_APP_COLUMNS)
 
 
+def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with a value in every required column."""
+    return df.dropna(subset=cols)
+
+
+def keep_named_games(apps: DataFrame) -> DataFrame:
+    """Type exactly ``game`` (``Game`` is not) and a name that is not blank once trimmed."""
+    return apps.filter((F.col("type") == F.lit("game")) & (F.trim(F.col("name")) != F.lit("")))
+
+
 def review_candidates(raw: DataFrame) -> DataFrame:
     """Valid raw reviews converted to the cleaned columns, not yet de-duplicated.
 
@@ -47,7 +57,7 @@ def review_candidates(raw: DataFrame) -> DataFrame:
     an id with only undated rows disappears either way.
     """
     return (
-        raw.dropna(subset=REVIEW_REQUIRED)
+        drop_missing(raw, REVIEW_REQUIRED)
         .select(
             F.col("recommendationid"),
             F.col("appid"),
@@ -84,8 +94,7 @@ def app_candidates(raw: DataFrame) -> DataFrame:
     the stored name itself stays untrimmed.
     """
     return (
-        raw.dropna(subset=APP_REQUIRED)
-        .filter((F.col("type") == F.lit("game")) & (F.trim(F.col("name")) != F.lit("")))
+        keep_named_games(drop_missing(raw, APP_REQUIRED))
         .select(
             F.col("appid"),
             F.col("name"),
