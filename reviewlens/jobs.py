@@ -22,6 +22,16 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_reviews(read_input(spark, data_dir, "reviews"))
 
 
+def _stored_reviews(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Cleaned reviews projected to ``columns``, cleaned once and checkpointed.
+
+    For jobs that read the cleaned reviews in several branches: each branch
+    then scans the stored projection instead of repeating the cleaning
+    shuffle, and a lost executor never sends the job back to the raw export.
+    """
+    return _reviews(spark, data_dir).select(*columns).checkpoint(eager=True)
+
+
 def _apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_apps(read_input(spark, data_dir, "applications"))
 
@@ -180,15 +190,17 @@ def revenue_leaderboard_cli(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_game_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_game_unique_reviewers(_reviews(spark, data_dir))
+    columns = ["appid", "recommendationid", "is_positive", "author_steamid"]
+    return approx.approx_game_unique_reviewers(_stored_reviews(spark, data_dir, columns))
 
 
 def approx_daily_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_daily_summary(_reviews(spark, data_dir))
+    columns = ["review_date", "recommendationid", "is_positive", "playtime_hours", "appid", "author_steamid"]
+    return approx.approx_daily_summary(_stored_reviews(spark, data_dir, columns))
 
 
 def approx_global_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_unique_reviewers_by_language(_reviews(spark, data_dir))
+    return approx.approx_unique_reviewers_by_language(_stored_reviews(spark, data_dir, ["language", "author_steamid"]))
 
 
 def review_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,57 +25,65 @@ EXACT_BELOW = 1000
 def hybrid_distinct(
     df: DataFrame,
     keys: list[str],
-    column: str,
-    name: str,
+    columns: dict[str, str],
     measures: list | None = None,
     rsd: float = SKETCH_RSD,
     exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
-    """Per ``keys`` group: ``measures`` plus an estimated distinct count of ``column`` as ``name``.
+    """Per ``keys`` group: ``measures`` plus, for each ``name -> column``, an estimated distinct count.
 
-    Groups whose estimate is at most ``exact_below`` get the exact count
-    instead. Null keys are matched null-safely.
+    All sketches come from one aggregation. Groups whose estimate is at most
+    ``exact_below`` get the exact count instead. Pass ``df`` already projected
+    to the columns used: every branch then reads the same plan, so Spark runs
+    the work under it (for cleaned reviews, the de-duplication shuffle) once
+    and reuses its shuffle output. Null keys match null-safely.
     """
-    sketched = df.groupBy(*keys).agg(*(measures or []), F.approx_count_distinct(column, rsd).alias("__est"))
-    small = sketched.filter(F.col("__est") <= exact_below).select(*keys)
-    exact = (
-        df.select(*keys, column)
-        .join(small, [df[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(column).alias("__exact"))
+    sketched = df.groupBy(*keys).agg(
+        *(measures or []),
+        *[F.approx_count_distinct(col, rsd).alias(f"__est_{name}") for name, col in columns.items()],
     )
-    joined = sketched.join(exact, [sketched[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[sketched[k] for k in keys],
-        *[sketched[c] for c in sketched.columns if c not in keys and c != "__est"],
-        F.coalesce(exact["__exact"], sketched["__est"]).alias(name),
+    result = sketched
+    for name, col in columns.items():
+        small = sketched.filter(F.col(f"__est_{name}") <= exact_below).select(*keys)
+        exact = (
+            df.join(small, [df[k].eqNullSafe(small[k]) for k in keys], "left_semi")
+            .groupBy(*keys)
+            .agg(F.count_distinct(col).alias(f"__exact_{name}"))
+        )
+        result = result.join(exact, [result[k].eqNullSafe(exact[k]) for k in keys], "left").select(
+            *[result[c] for c in result.columns], exact[f"__exact_{name}"]
+        )
+    return result.select(
+        *[c for c in sketched.columns if not c.startswith("__est_")],
+        *[F.coalesce(F.col(f"__exact_{name}"), F.col(f"__est_{name}")).alias(name) for name in columns],
     )
 
 
 def approx_game_unique_reviewers(reviews: DataFrame) -> DataFrame:
     """Per reviewed app: exact review and positive counts, estimated distinct reviewers."""
+    narrow = reviews.select("appid", "recommendationid", "is_positive", "author_steamid")
     return hybrid_distinct(
-        reviews,
+        narrow,
         ["appid"],
-        "author_steamid",
-        "unique_reviewers",
+        {"unique_reviewers": "author_steamid"},
         [F.count("recommendationid").alias("total_reviews"), F.count_if(F.col("is_positive")).alias("positive_reviews")],
     ).select("appid", "total_reviews", "positive_reviews", "unique_reviewers")
 
 
 def approx_daily_summary(reviews: DataFrame) -> DataFrame:
     """The daily summary with estimated distinct games and reviewers per date."""
+    narrow = reviews.select("review_date", "recommendationid", "is_positive", "playtime_hours", "appid", "author_steamid")
     measures = [
         F.count("recommendationid").alias("total_reviews"),
         F.count_if(F.col("is_positive")).alias("positive_reviews"),
         F.sum(tenths("playtime_hours")).alias("__tenths"),
         F.count(F.lit(1)).alias("__rows"),
     ]
-    reviewers = hybrid_distinct(reviews, ["review_date"], "author_steamid", "unique_reviewers", measures)
-    games = hybrid_distinct(reviews, ["review_date"], "appid", "unique_games")
+    counted = hybrid_distinct(
+        narrow, ["review_date"], {"unique_reviewers": "author_steamid", "unique_games": "appid"}, measures
+    )
     return (
-        reviewers.join(games, "review_date")
-        .select(
+        counted.select(
             F.date_format("review_date", "yyyy-MM-dd").alias("review_date"),
             "total_reviews",
             "positive_reviews",
@@ -91,14 +99,14 @@ def approx_daily_summary(reviews: DataFrame) -> DataFrame:
 
 def approx_unique_reviewers_by_language(reviews: DataFrame) -> DataFrame:
     """Estimated distinct reviewers per stored language (null is its own group) and overall."""
-    tagged = reviews.select(F.lit("language").alias("scope"), "language", "author_steamid").unionByName(
-        reviews.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("language"), "author_steamid")
+    narrow = reviews.select("language", "author_steamid")
+    tagged = narrow.select(F.lit("language").alias("scope"), "language", "author_steamid").unionByName(
+        narrow.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("language"), "author_steamid")
     )
     return hybrid_distinct(
         tagged,
         ["scope", "language"],
-        "author_steamid",
-        "unique_reviewers",
+        {"unique_reviewers": "author_steamid"},
         [F.count(F.lit(1)).alias("reviews")],
         rsd=FINE_SKETCH_RSD,
     ).select("scope", "language", "reviews", "unique_reviewers")

@@ -15,6 +15,10 @@ aggregations so that training and scoring are ordinary distributed jobs:
 
 Only words present in a review contribute, so review length does not tilt
 the prediction toward either class.
+
+Training is eager: the labelled texts and the per-word counts are each
+checkpointed to the shared folder once, so the class totals, the weights and
+the scoring pass read stored rows instead of re-running upstream cleaning.
 """
 
 from __future__ import annotations
@@ -43,19 +47,28 @@ def distinct_words(texts: DataFrame, keep: list[str]) -> DataFrame:
 def fit_word_weights(
     train: DataFrame, min_reviews: int = MIN_REVIEWS, smoothing: float = 1.0
 ) -> tuple[DataFrame, Column]:
-    """Per-word log-ratio weights and the prior log-odds (a scalar subquery column)."""
-    positives = train.select(F.count_if(F.col("is_positive"))).scalar()
-    negatives = train.select(F.count_if(~F.col("is_positive"))).scalar()
+    """Per-word log-ratio weights and the prior log-odds (a scalar subquery column).
+
+    Each training review also contributes one empty-string token, which no
+    real token can be, so the same aggregation yields the class totals.
+    """
+    with_total = distinct_words(train, ["is_positive"]).unionByName(
+        train.select("is_positive", F.lit("").alias("word"))
+    )
     counts = (
-        distinct_words(train, ["is_positive"])
-        .groupBy("word")
+        with_total.groupBy("word")
         .agg(F.count_if(F.col("is_positive")).alias("__a"), F.count_if(~F.col("is_positive")).alias("__b"))
-        .filter(F.col("__a") + F.col("__b") >= F.lit(min_reviews))
+        .filter((F.col("__a") + F.col("__b") >= F.lit(min_reviews)) | (F.col("word") == F.lit("")))
+        .checkpoint(eager=True)
     )
+    totals = counts.filter(F.col("word") == F.lit(""))
+    positives = totals.select("__a").scalar()
+    negatives = totals.select("__b").scalar()
     s = F.lit(smoothing)
     weight = F.log((F.col("__a") + s) / (positives + s * 2)) - F.log((F.col("__b") + s) / (negatives + s * 2))
     prior = F.log(positives.cast("double") / negatives.cast("double"))
-    return counts.select("word", weight.alias("weight")), prior
+    words = counts.filter(F.col("word") != F.lit("")).select("word", weight.alias("weight"))
+    return words, prior
 
 
 def review_sentiment(
@@ -66,7 +79,7 @@ def review_sentiment(
     Returns one row per held-out review: its label, the predicted probability
     of a positive vote and the prediction (probability >= 0.5).
     """
-    data = labelled_texts(reviews)
+    data = labelled_texts(reviews).checkpoint(eager=True)
     held_out = F.pmod(F.col("recommendationid"), F.lit(held_out_every)) == 0
     train = data.filter(F.col("recommendationid").isNotNull() & ~held_out)
     test = data.filter(held_out)

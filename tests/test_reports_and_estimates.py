@@ -81,7 +81,7 @@ def test_distinct_estimates_within_bounds(spark, data_root, scale):
 
 def test_sketched_counts_on_a_large_group(spark):
     df = spark.range(0, 200000).select(F.lit(1).alias("g"), (F.col("id") % 50000).alias("who"))
-    row = approx.hybrid_distinct(df, ["g"], "who", "n").collect()[0]
+    row = approx.hybrid_distinct(df, ["g"], {"n": "who"}).collect()[0]
     assert abs(row.n - 50000) <= 0.05 * 50000
 
 
