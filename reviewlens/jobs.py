@@ -102,7 +102,7 @@ def keyword_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.approx_top_keywords(_reviews(spark, data_dir))
+    return keywords.approx_top_keywords(_stored_reviews(spark, data_dir, ["review_text"]))
 
 
 def controller_support_labels(spark: SparkSession, data_dir: str) -> DataFrame:

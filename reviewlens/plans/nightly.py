@@ -1,7 +1,8 @@
 """The nightly refresh: raw exports in; cleaned tables, four marts and two reports out.
 
-Cleaning runs once: both cleaned tables are written first and every mart is
-built from the written tables, which also cuts the lineage so that a lost
+CSV exports are first staged as Parquet (a multi-line CSV is parsed once,
+and counts come from Parquet footers). Cleaning runs once: both cleaned
+tables are written first and every mart is built from the written tables, which also cuts the lineage so that a lost
 executor never re-runs the de-duplication. Every output is overwritten in
 full, so running again (also after a stop part way) leaves the same outputs
 as one clean run. Errors propagate: a failed step fails the run.
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import catalogue, cleaning, keywords, quality, review_marts
+from reviewlens.plans.convert import convert_raw_export
 from reviewlens.schemas import (
     APP_CATEGORIES_SCHEMA,
     APP_GENRES_SCHEMA,
@@ -54,8 +56,12 @@ def nightly_refresh(
     ``application_genres`` and ``application_categories`` to their paths.
     """
     out = out_dir.rstrip("/")
-    raw_reviews = read_raw(spark, raw["reviews"], RAW_REVIEWS_SCHEMA, raw_format)
-    raw_apps = read_raw(spark, raw["applications"], RAW_APPS_SCHEMA, raw_format)
+    if raw_format == "csv":
+        raw_reviews = _staged(spark, raw["reviews"], f"{out}/raw_reviews", RAW_REVIEWS_SCHEMA)
+        raw_apps = _staged(spark, raw["applications"], f"{out}/raw_apps", RAW_APPS_SCHEMA)
+    else:
+        raw_reviews = read_raw(spark, raw["reviews"], RAW_REVIEWS_SCHEMA, raw_format)
+        raw_apps = read_raw(spark, raw["applications"], RAW_APPS_SCHEMA, raw_format)
 
     write_table(cleaning.clean_reviews(raw_reviews), f"{out}/cleaned_reviews")
     write_table(cleaning.clean_apps(raw_apps), f"{out}/cleaned_apps")
@@ -110,6 +116,15 @@ def nightly_refresh(
     return output_counts(spark, out)
 
 
+def _staged(spark: SparkSession, source: str, target: str, schema) -> DataFrame:
+    """The CSV export converted to Parquet once; cleaning and counting then read the Parquet.
+
+    A multi-line CSV cannot be split inside a file, so it is parsed exactly
+    once, and the scanned-row count comes from Parquet footers.
+    """
+    return convert_raw_export(spark, source, target, schema)
+
+
 def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Row count of every output of a refresh, read back from what was written."""
     parts = [

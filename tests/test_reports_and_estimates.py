@@ -104,3 +104,21 @@ def test_sentiment_beats_majority_on_held_out_reviews(spark, data_root):
     assert row.n >= 1000
     assert row.accuracy - max(row.positive, 1 - row.positive) >= 0.03
     assert scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_refresh_from_csv_exports(spark, data_root):
+    from reviewlens.sources.files import write_csv_export
+
+    folder = folder_of(data_root, "sf0.001")
+    root = scratch(spark)
+    raw = {}
+    for name in ("reviews", "applications", "genres", "application_genres", "application_categories"):
+        write_csv_export(read_input(spark, folder, name), f"{root}/csv/{name}")
+        raw[name] = f"{root}/csv/{name}"
+    counts = {r.output: r.rows for r in nightly.nightly_refresh(spark, raw, f"{root}/out").collect()}
+    from_parquet = jobs.clean_reviews(spark, folder)
+    assert counts["cleaned_reviews"] == from_parquet.count()
+    written = spark.read.parquet(f"{root}/out/cleaned_reviews")
+    assert written.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(written).count() == 0
+    log = spark.read.json(f"{root}/out/data_quality_log").collect()[0]
+    assert log.reviews_total_scanned == read_input(spark, folder, "reviews").count()
