@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import approx, catalogue, cleaning, dashboard, keywords, market, review_marts, sentiment
 from reviewlens.plans import nightly, reports
 from reviewlens.sources.files import read_input
+from reviewlens.sources.workspace import stored
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def _stored_reviews(spark: SparkSession, data_dir: str, columns: list[str]) -> D
     then scans the stored projection instead of repeating the cleaning
     shuffle, and a lost executor never sends the job back to the raw export.
     """
-    return _reviews(spark, data_dir).select(*columns).checkpoint(eager=True)
+    return stored(_reviews(spark, data_dir).select(*columns))
 
 
 def _apps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def _stored_games(spark: SparkSession, data_dir: str, limit: int | None = 5000)
     per-value table, range bounds); reading a stored mart keeps each of those
     a scan of an app-sized table instead of a re-run of cleaning and joins.
     """
-    return _games(spark, data_dir, limit).checkpoint(eager=True)
+    return stored(_games(spark, data_dir, limit))
 
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.sources.workspace import stored
+
 HELD_OUT_EVERY = 10
 MIN_REVIEWS = 10
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -59,8 +61,8 @@ def fit_word_weights(
         with_total.groupBy("word")
         .agg(F.count_if(F.col("is_positive")).alias("__a"), F.count_if(~F.col("is_positive")).alias("__b"))
         .filter((F.col("__a") + F.col("__b") >= F.lit(min_reviews)) | (F.col("word") == F.lit("")))
-        .checkpoint(eager=True)
     )
+    counts = stored(counts)
     totals = counts.filter(F.col("word") == F.lit(""))
     positives = totals.select("__a").scalar()
     negatives = totals.select("__b").scalar()
@@ -79,7 +81,7 @@ def review_sentiment(
     Returns one row per held-out review: its label, the predicted probability
     of a positive vote and the prediction (probability >= 0.5).
     """
-    data = labelled_texts(reviews).checkpoint(eager=True)
+    data = stored(labelled_texts(reviews))
     held_out = F.pmod(F.col("recommendationid"), F.lit(held_out_every)) == 0
     train = data.filter(F.col("recommendationid").isNotNull() & ~held_out)
     test = data.filter(held_out)
