@@ -29,6 +29,7 @@ from reviewlens.schemas import (
     SUMMARY_SCHEMA,
 )
 from reviewlens.sources.files import (
+    read_lookup_csv,
     read_raw,
     read_report,
     table_path,
@@ -68,8 +69,9 @@ def nightly_refresh(
     reviews = spark.read.schema(CLEANED_REVIEWS_SCHEMA).parquet(f"{out}/cleaned_reviews")
     apps = spark.read.schema(CLEANED_APPS_SCHEMA).parquet(f"{out}/cleaned_apps")
 
+    read_lookup = read_lookup_csv if raw_format == "csv" else (lambda s, path, schema: read_raw(s, path, schema, raw_format))
     lookups = {
-        name: read_raw(spark, raw[name], schema, raw_format) if raw.get(name) else None
+        name: read_lookup(spark, raw[name], schema) if raw.get(name) else None
         for name, schema in (
             ("genres", GENRES_SCHEMA),
             ("application_genres", APP_GENRES_SCHEMA),
@@ -133,7 +135,7 @@ def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         )
         for name in ["cleaned_reviews", "cleaned_apps", *MART_OUTPUTS]
     ]
-    for name, schema in (("summary", SUMMARY_SCHEMA), ("data_quality_log", QUALITY_LOG_SCHEMA)):
+    for name, schema in zip(REPORT_OUTPUTS, (SUMMARY_SCHEMA, QUALITY_LOG_SCHEMA)):
         parts.append(
             read_report(spark, f"{out_dir}/{name}", schema)
             .agg(F.count(F.lit(1)).alias("rows"))

@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import (
     created_date,
@@ -277,7 +276,7 @@ def test_keyword_weights(spark):
     assert {r.word: r.weight for r in keywords.keyword_weights(words).collect()} == {"a": 1.0, "b": 0.5, "c": 0.25}
 
 
-def test_long_stop_words_match_spark_defaults():
+def test_long_stop_words_match_spark_defaults(spark):
     from pyspark.ml.feature import StopWordsRemover
 
     from reviewlens.functions.text import LONG_STOP_WORDS
@@ -291,3 +290,12 @@ def test_global_summary_without_reviews(spark):
     apps = cleaning.clean_apps(apps_df(spark, raw_app(appid=1)))
     row = review_marts.global_summary(reviews, apps, "2024-01-01 00:00:00").collect()[0]
     assert (row.total_reviews, row.total_games, row.positive_rate, row.last_updated) == (0, 1, 0.0, "2024-01-01 00:00:00")
+
+
+def test_stop_word_removal_keeps_order_and_repeats(spark):
+    # invented review text for the test
+    reviews = spark.createDataFrame([("The game and THE game, again!",), (None,)], "review_text string")
+    tokens = keywords.review_tokens(reviews)
+    assert [r.tokens for r in tokens.collect()] == [["the", "game", "and", "the", "game", "again"]]
+    kept = keywords.remove_stop_words(tokens).collect()
+    assert [r.tokens for r in kept] == [["game", "game"]]
