@@ -22,6 +22,7 @@ APP_FIELDS = [f.name for f in RAW_APPS_SCHEMA.fields]
 
 
 def raw_review(**values):
+    # made-up review: ids, the reviewer number and all values are invented for the tests
     base = dict.fromkeys(REVIEW_FIELDS)
     base.update(
         recommendationid=1,
