@@ -8,6 +8,7 @@ per map task before anything moves.
 ``exact_positions`` numbers rows of a frame by a unique ascending column
 without a single-partition window: rows are cut into value ranges, each range
 is numbered by its own window, and a small prefix sum of range sizes offsets it.
+Ranges are cut at approximate quantiles, so they stay balanced for clustered values.
 """
 
 from __future__ import annotations
@@ -28,18 +29,36 @@ def keep_first(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return df.withColumn("__pick", F.row_number().over(w)).filter(F.col("__pick") == 1).drop("__pick")
 
 
-def exact_positions(df: DataFrame, column: str, name: str = "position", ranges: int = 256) -> DataFrame:
+def range_index(value: Column, bounds: list) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``: a binary search
+    written as nested ``when``s, so it stays inside generated code."""
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+
+    return search(0, len(bounds))
+
+
+def exact_positions(
+    df: DataFrame, column: str, name: str = "position", ranges: int = 256, accuracy: int = 10000
+) -> DataFrame:
     """Adds ``name``: the 1-based position of each row by ``column`` ascending.
 
-    ``column`` must be non-null and unique. Rows are split into ``ranges``
-    equal-width value ranges between the column's minimum and maximum; the
-    per-range counts (at most ``ranges`` rows) are prefix-summed and broadcast
-    back, so no task ever holds more than one range.
+    ``column`` must be non-null and unique. Rows are split into about
+    ``ranges`` value ranges cut at approximate quantiles (one mergeable sketch
+    pass; at most ``ranges`` cut points reach the driver), so ranges hold
+    similar row counts however the values cluster. The per-range counts are
+    prefix-summed and broadcast back, and each range is numbered by its own
+    window, so no task ever holds more than one range. The cut points only
+    decide which rows share a window; positions are exact.
     """
-    lo = df.select(F.min(column)).scalar()
-    hi = df.select(F.max(column)).scalar()
-    width = F.floor((hi - lo) / F.lit(ranges)) + F.lit(1)
-    with_range = df.withColumn("__range", F.floor((F.col(column) - lo) / width).cast("long"))
+    fractions = [i / ranges for i in range(1, ranges)]
+    cuts = df.select(F.percentile_approx(column, fractions, accuracy)).first()[0] if fractions else None
+    bounds = sorted(set(cuts or []))
+    with_range = df.withColumn("__range", range_index(F.col(column), bounds))
     sizes = with_range.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.withColumn(
         "__offset",

@@ -1,12 +1,14 @@
 """Distributed ranking and row choice checked against plain-Python brute force on random inputs."""
 
+import bisect
 import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from reviewlens.functions.ordering import exact_positions
+from reviewlens.functions.ordering import exact_positions, range_index
 from reviewlens.operators import cleaning, dashboard
 from reviewlens.schemas import RAW_REVIEWS_SCHEMA
 
@@ -39,6 +41,30 @@ def test_exact_positions_match_sorting(spark, values, ranges):
     assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
 
 
+@SETTINGS
+@given(
+    st.lists(st.integers(min_value=-50, max_value=50), max_size=30),
+    st.sets(st.integers(min_value=-40, max_value=40), max_size=20),
+)
+def test_range_index_is_a_binary_search(spark, values, bounds):
+    ordered = sorted(bounds)
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    got = [r.i for r in df.select("v", range_index(F.col("v"), ordered).alias("i")).orderBy("v").collect()]
+    assert got == [bisect.bisect_right(ordered, v) for v in sorted(values)]
+
+
+def test_exact_positions_with_clustered_values(spark):
+    # a dense run of small ids and a few huge outliers: equal-width ranges would put
+    # nearly every row in one range, quantile cuts keep them spread
+    values = list(range(1, 3001)) + [10**15, 10**15 + 7, 2 * 10**15]
+    df = spark.createDataFrame([(v,) for v in values], "appid bigint")
+    got = {r.appid: r.position for r in exact_positions(df, "appid", ranges=16).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
+    cuts = df.select(F.percentile_approx("appid", [i / 16 for i in range(1, 16)], 10000)).first()[0]
+    sizes = df.groupBy(range_index(F.col("appid"), sorted(set(cuts))).alias("r")).count().collect()
+    assert max(r["count"] for r in sizes) <= 2 * len(values) / 16
+
+
 def _raw(rid, date_text, vote, minutes, text):
     row = dict.fromkeys(f.name for f in RAW_REVIEWS_SCHEMA.fields)
     row.update(
