@@ -126,3 +126,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder and its contents. Callers pass only folders they wrote themselves."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
