@@ -122,3 +122,12 @@ def test_refresh_from_csv_exports(spark, data_root):
     assert written.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(written).count() == 0
     log = spark.read.json(f"{root}/out/data_quality_log").collect()[0]
     assert log.reviews_total_scanned == read_input(spark, folder, "reviews").count()
+
+
+def test_compact_keywords_let_every_word_tied_at_the_cut_compete(spark):
+    # 60 made-up words, each used exactly once, with the alphabetically first ones written last
+    vocabulary = [f"word{chr(ord('a') + i // 26)}{chr(ord('a') + i % 26)}" for i in range(60)]
+    texts = [" ".join(reversed(vocabulary[:30])), " ".join(reversed(vocabulary[30:])), "hello hello hello"]
+    reviews = spark.createDataFrame([(t,) for t in texts], "review_text string")
+    got = [(r.word, r["count"]) for r in keywords.approx_top_keywords(reviews, k=5).collect()]
+    assert got == [("hello", 3)] + [(w, 1) for w in sorted(vocabulary)[:4]]
