@@ -106,28 +106,52 @@ def top_scorecards(scorecards: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
-def global_summary(reviews: DataFrame, apps: DataFrame, as_of: _dt.datetime | str | None = None) -> DataFrame:
+def global_summary(
+    reviews: DataFrame,
+    apps: DataFrame,
+    as_of: _dt.datetime | str | None = None,
+    reviewer_terms: DataFrame | None = None,
+) -> DataFrame:
     """Headline KPIs over the whole data set, in one row.
 
     Both inputs are stacked into one narrow frame and aggregated once, so no
     join of one-row results is needed. ``last_updated`` is ``as_of`` (the run
     time by default) as ``yyyy-MM-dd HH:mm:ss``.
+
+    ``unique_reviewers`` is an exact distinct count of ``author_steamid``
+    unless ``reviewer_terms`` is given: rows of one bigint column ``term``
+    whose sum is that count (a stored count plus the changes of one batch).
+    Then the aggregate needs no shuffle at all.
     """
     stamp = _format_as_of(as_of)
+    author = F.lit(None).cast("bigint") if reviewer_terms is not None else F.col("author_steamid")
     stacked = reviews.select(
-        F.lit(True).alias("__review"), F.col("is_positive"), F.col("author_steamid")
+        F.lit("review").alias("__kind"), F.col("is_positive"), author.alias("author_steamid"), F.lit(0).cast("bigint").alias("term")
     ).unionByName(
         apps.select(
-            F.lit(False).alias("__review"),
+            F.lit("game").alias("__kind"),
             F.lit(None).cast("boolean").alias("is_positive"),
             F.lit(None).cast("bigint").alias("author_steamid"),
+            F.lit(0).cast("bigint").alias("term"),
         )
     )
+    if reviewer_terms is None:
+        unique = F.count_distinct("author_steamid")
+    else:
+        stacked = stacked.unionByName(
+            reviewer_terms.select(
+                F.lit("reviewers").alias("__kind"),
+                F.lit(None).cast("boolean").alias("is_positive"),
+                F.lit(None).cast("bigint").alias("author_steamid"),
+                F.col("term").cast("bigint").alias("term"),
+            )
+        )
+        unique = F.sum("term")
     totals = stacked.agg(
-        F.count_if(F.col("__review")).alias("total_reviews"),
-        F.count_if(~F.col("__review")).alias("total_games"),
+        F.count_if(F.col("__kind") == F.lit("review")).alias("total_reviews"),
+        F.count_if(F.col("__kind") == F.lit("game")).alias("total_games"),
         F.count_if(F.col("is_positive")).alias("__positive"),
-        F.count_distinct("author_steamid").alias("unique_reviewers"),
+        F.coalesce(unique, F.lit(0)).cast("bigint").alias("unique_reviewers"),
     )
     return totals.select(
         "total_reviews",
