@@ -110,3 +110,22 @@ def windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     for k in range(1, width):
         out = mix(out * np.uint64(_STEP) + hashes[at + k])
     return out, starts
+
+
+def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Whole groups of rows that share the first column's value, from batches sorted by it.
+
+    Each item holds some groups and where they begin and end.
+    """
+    rest = None
+    for batch in batches:
+        if rest is not None:
+            batch = pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+        keys = batch.column(0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if len(cuts):
+            yield batch.slice(0, cuts[-1]), np.concatenate([[0], cuts])
+            batch = batch.slice(cuts[-1])
+        rest = batch
+    if rest is not None and len(rest):
+        yield rest, np.array([0, len(rest)])
