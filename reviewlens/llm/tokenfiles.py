@@ -14,7 +14,6 @@ lets numpy decode a block by table lookup, with no loop over ids.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import tokens
 from reviewlens.llm.arrays import runs
+from reviewlens.llm.files import open_folder, publish
 from reviewlens.sources.workspace import run_dir
 
 END_ID = 0
@@ -74,19 +74,6 @@ def read_blocks(file: BinaryIO, vocabulary: np.ndarray) -> Iterator[tuple[np.nda
         yield doc_ids, counts, vocabulary[from_bytes(control, data, n)]
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    files, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    return files, path.rstrip("/")
-
-
-def _publish(files: fs.FileSystem, to: str, write) -> None:
-    """Write a file under a passing name, then give it its own, so that a lost task leaves no half file."""
-    passing = f"{to}.{uuid.uuid4().hex}"
-    with files.open_output_stream(passing) as out:
-        write(out)
-    files.move(passing, to)
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> int:
     """Encode ``docs`` (doc_id, text) into token files in ``folder``, an end id after each; returns the number of shards.
 
@@ -94,13 +81,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     id follow each other. ``folder`` is a URI that every executor can write to.
     """
     spark = docs.sparkSession
-    files, path = _open(folder)
+    files, path = open_folder(folder)
     files.create_dir(path, recursive=True)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, seen = TaskContext.get().partitionId(), np.zeros(0, np.int64)
         ids_of = tokens.encoder(tokenizer_file).ids
-        files, path = _open(folder)
+        files, path = open_folder(folder)
 
         def write(out) -> None:
             nonlocal seen
@@ -118,7 +105,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                         for part, as_kind in ((names[run.first : run.first + len(run)], "<i8"), (lengths + 1, "<i8"), (ids, kind)):
                             raw.write(part.astype(as_kind).tobytes())
 
-        _publish(files, f"{path}/{shard:06d}.raw", write)
+        publish(files, f"{path}/{shard:06d}.raw", write)
         token = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"shard": np.full(len(token), shard), "token": token, "n": seen[token]})
 
@@ -131,10 +118,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     shards = 0 if shards is None else shards + 1
     by_rank = [r["token"] for r in counts.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").collect()]
     vocabulary = np.array(by_rank, "<u4")  # no more than the tokenizer has
-    _publish(files, f"{path}/vocabulary.u32", lambda out: out.write(vocabulary.tobytes()))
+    publish(files, f"{path}/vocabulary.u32", lambda out: out.write(vocabulary.tobytes()))
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _open(folder)
+        files, path = open_folder(folder)
         rank = np.zeros(int(vocabulary.max()) + 1, np.uint32)
         rank[vocabulary] = np.arange(len(vocabulary), dtype=np.uint32)
         for shard in (s for batch in batches for s in batch.column(0).to_pylist()):
@@ -149,7 +136,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                             write_block(out, names, lengths, rank[np.frombuffer(given.read(width * n), f"<u{width}")])
 
                 if files.get_file_info(raw).type == fs.FileType.File:  # an empty range has no file
-                    _publish(files, final, write)
+                    publish(files, final, write)
             if files.get_file_info(raw).type == fs.FileType.File:
                 files.delete_file(raw)
             yield pa.RecordBatch.from_pydict({"shard": [shard]})
@@ -163,7 +150,7 @@ def read_token_files(spark: SparkSession, folder: str, shards: int) -> DataFrame
     """Per document of the files: doc_id, start (ids before it), n_tokens, and the CRC-32 of its 32-bit ids."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _open(folder)
+        files, path = open_folder(folder)
         with files.open_input_stream(f"{path}/vocabulary.u32") as file:
             vocabulary = np.frombuffer(file.read(), "<u4")
         for shard in (s for batch in batches for s in batch.column(0).to_pylist()):
