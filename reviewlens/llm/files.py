@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -21,3 +22,13 @@ def publish(files: fs.FileSystem, to: str, write: Callable[[pa.NativeFile], None
     with files.open_output_stream(passing) as out:
         write(out)
     files.move(passing, to)
+
+
+def saver(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that stores a table in ``folder`` under a name and gives it back as read from there."""
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    return save

@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.llm.files import saver
+from reviewlens.sources.workspace import run_dir
+
 MIN_CHARS = 20
 MIN_DOCS = 3
 #: Parts that the documents of one key are spread over.
@@ -26,30 +29,36 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def line_key(line: Column) -> Column:
     """The line without blanks at its ends, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(_BLANKS)), _UPPER, _UPPER.lower())
+    bare = F.btrim(line, F.lit(_BLANKS))
+    only_ascii = F.octet_length(bare) == F.char_length(bare)  # then lower(), which is faster, changes nothing else
+    return F.when(only_ascii, F.lower(bare)).otherwise(F.translate(bare, _UPPER, _UPPER.lower()))
 
 
-def drop_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
+def drop_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, folder: str | None = None) -> DataFrame:
     """Per text with lines to drop: ``_doc``, ``_text`` (its hash) and ``_drop``, a map of word index to bits.
 
-    Bit ``i % 64`` of word ``i div 64`` stands for line ``i``.
+    Bit ``i % 64`` of word ``i div 64`` stands for line ``i``. The lines' hashes are kept in
+    ``folder``, by default a new one under the shared folder.
     """
+    spark = docs.sparkSession
+    save = saver(spark, folder or run_dir(spark, "linededup"))
     # The split comes first, so that the text's hash is taken once, not for each line.
     texts = docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"), F.split("text", "\n", -1).alias("_lines"))
     lines = texts.select("_doc", "_text", F.posexplode("_lines").alias("_line", "_key"))
     lines = lines.withColumn("_key", line_key(F.col("_key"))).where(F.char_length("_key") >= min_chars)
-    hashed = lines.select(
+    hashed = save(lines.select(
         "_doc", "_text", "_line",
         F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit("line"), "_key").alias("_h2"),
         F.pmod(F.xxhash64("_doc"), F.lit(STRIPES)).alias("_stripe"),
-    )
+    ), "lines")
     key, stripe = ["_h1", "_h2"], ["_h1", "_h2", "_stripe"]
     in_order = Window.partitionBy(*stripe).orderBy("_doc", "_line")
     earlier = F.lag(F.struct("_doc")).over(in_order)
     firsts = hashed.repartitionByRange(*stripe).select(*stripe, "_doc", (earlier.isNull() | ~earlier["_doc"].eqNullSafe(F.col("_doc"))).alias("_first"))
     by_stripe = firsts.where("_first").groupBy(*stripe).agg(F.count("*").alias("_docs"), F.max("_doc").alias("_last"))
     common = by_stripe.groupBy(*key).agg(F.sum("_docs").alias("_docs"), F.max("_last").alias("_last")).where(F.col("_docs") >= min_docs)
-    dropped = hashed.join(common.select(*key, "_last"), key).where(~F.col("_doc").eqNullSafe(F.col("_last")))
+    # Stored, so that the join deals out both sides itself and can split a very common key.
+    dropped = hashed.join(save(common.select(*key, "_last"), "common"), key).where(~F.col("_doc").eqNullSafe(F.col("_last")))
     bit = F.expr("shiftleft(1L, _line % 64)")
     words = dropped.groupBy("_doc", "_text", F.expr("_line div 64").cast("int").alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     return words.groupBy("_doc", "_text").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_drop"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import trie
 from reviewlens.llm.arrays import groups, mix, runs
-from reviewlens.llm.files import open_folder, publish
+from reviewlens.llm.files import open_folder, publish, saver
 from reviewlens.sources.workspace import run_dir
 
 PRIOR = 100.0
@@ -233,10 +233,7 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
     files, path = open_folder(f"{folder}/model")
     files.create_dir(path, recursive=True)
 
-    def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    save = saver(spark, folder)
     def by(df: DataFrame, key: str) -> DataFrame:
         return df.repartition(key).sortWithinPartitions(key, "shard" if key == "block" else "block")
 

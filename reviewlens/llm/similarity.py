@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.arrays import groups, mix, runs, windows
+from reviewlens.llm.files import saver
 from reviewlens.sources.workspace import run_dir
 
 WORDS = 5
@@ -230,10 +231,7 @@ def near_duplicates(docs: DataFrame, folder: str | None = None) -> DataFrame:
     spark = docs.sparkSession
     folder = folder or run_dir(spark, "similarity")
 
-    def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    save = saver(spark, folder)
     texts = save(_sketches(docs), "texts")
     items = save(texts.groupBy("text").agg(F.min("doc_id").alias("item"), F.count("*").alias("copies"), F.any_value("sketch").alias("sketch")), "items")
     one_each = items.groupBy("item").agg(F.any_value("sketch").alias("sketch"), F.sum("copies").alias("copies"))
