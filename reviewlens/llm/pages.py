@@ -8,8 +8,9 @@ in the same order each time, and is nested into the gap of another class that ho
 outermost class is the page's frame; what it leaves open are the slots.
 
 The article is what ``article`` or ``main`` elements hold, or else the slot with the most text
-outside links, with what else its container holds. Menus, forms, notices, comments and the like are left out wherever they stand, and
-so is text that the template itself puts into the article.
+outside links, with what else its container holds. Menus, forms, notices, comments and the like are left out wherever they stand.
+Text that the template repeats on every page is taken out of such a slot, but never out of an
+``article`` or ``main`` element, whose pages may well begin alike.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from reviewlens.sources.workspace import run_dir
 #: Pages that a host needs before they can show a template, and the share of them that a token needs.
 LEAST_PAGES = 3
 SUPPORT = 0.9
+#: From this many pages on, text that all of them have counts as the template's.
+PAGES_FOR_TEXT = 10
 
 #: Elements that hold no article text.
 LEFT_OUT = frozenset(
@@ -211,10 +214,10 @@ def main_text(html: str | None, outline: list[int] = (), fixed: frozenset[int] =
             if around is not None and around.tag in ("html", "body"):
                 around = None  # no element of its own holds the article
             kept = [b for s, b in zip(slots, kept, strict=True) if s == best or s in headed or (around and page.within(b[2], around))]
-    # Pages that are copies of each other have all of their text in common: then none of it is the template's.
-    own = [b for b in kept if b[4] not in fixed]
-    if sum(len(b[0]) for b in own) > sum(len(b[0]) for b in kept) / 2:
-        kept = own
+            # Pages that are copies of each other have all of their text in common: then none of it is the template's.
+            own = [b for b in kept if b[4] not in fixed]
+            if sum(len(b[0]) for b in own) > sum(len(b[0]) for b in kept) / 2:
+                kept = own
     return "\n".join(" ".join(b[0]) for b in kept)
 
 
@@ -253,7 +256,7 @@ def templates(pages: DataFrame, save) -> DataFrame:
     sizes = tokens.where("token = 0").select("host", F.col("pages").alias("all"))
     # At most 1 / SUPPORT times as many tokens as a page of the host has on average.
     common = tokens.where("token <> 0").join(sizes, "host").where(F.col("pages") >= SUPPORT * F.col("all"))
-    classes = common.groupBy("host").agg(F.collect_list(F.struct("token", "vector", "is_text")).alias("tokens"))
+    classes = common.groupBy("host").agg(F.collect_list(F.struct("token", "vector", "is_text", (F.col("all") >= PAGES_FOR_TEXT).alias("settled"))).alias("tokens"))
     examples = counts.where("key IS NOT NULL").groupBy("host").agg(F.max_by("example", "key").alias("example"))
 
     def nest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +264,7 @@ def templates(pages: DataFrame, save) -> DataFrame:
             rows = []
             for host, tokens, example in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 tags = {t["token"]: t["vector"] for t in tokens if not t["is_text"]}
-                rows.append({"host": host, "frame": frame(tags, example), "fixed": [t["token"] for t in tokens if t["is_text"]]})
+                rows.append({"host": host, "frame": frame(tags, example), "fixed": [t["token"] for t in tokens if t["is_text"] and t["settled"]]})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("frame", pa.list_(pa.int64())), ("fixed", pa.list_(pa.int64()))]))
 
@@ -278,9 +281,7 @@ def extract(pages: DataFrame, folder: str | None = None) -> DataFrame:
     a new one under the shared folder.
     """
     spark = pages.sparkSession
-    folder = folder or run_dir(spark, "pages")
-
-    save = saver(spark, folder)
+    save = saver(spark, folder or run_dir(spark, "pages"))
     host = F.nullif(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
 

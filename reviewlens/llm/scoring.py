@@ -232,8 +232,8 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str | None = None) ->
     folder = folder or run_dir(spark, "scoring")
     files, path = open_folder(f"{folder}/model")
     files.create_dir(path, recursive=True)
-
     save = saver(spark, folder)
+
     def by(df: DataFrame, key: str) -> DataFrame:
         return df.repartition(key).sortWithinPartitions(key, "shard" if key == "block" else "block")
 

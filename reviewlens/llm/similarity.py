@@ -229,9 +229,7 @@ def near_duplicates(docs: DataFrame, folder: str | None = None) -> DataFrame:
     one under the shared folder.
     """
     spark = docs.sparkSession
-    folder = folder or run_dir(spark, "similarity")
-
-    save = saver(spark, folder)
+    save = saver(spark, folder or run_dir(spark, "similarity"))
     texts = save(_sketches(docs), "texts")
     items = save(texts.groupBy("text").agg(F.min("doc_id").alias("item"), F.count("*").alias("copies"), F.any_value("sketch").alias("sketch")), "items")
     one_each = items.groupBy("item").agg(F.any_value("sketch").alias("sketch"), F.sum("copies").alias("copies"))
