@@ -29,13 +29,15 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
 #: Items that are compared with each other in one bucket.
-BUCKET = 256
+BUCKET = 1024
 #: Splits of a bucket that is still larger.
 DEPTH = 3
 #: Minimum hashes in a sketch, and how far a sketch may fall short of the wanted similarity: four
 #: standard deviations.
 MINIMA = 64
 SLACK = 0.2
+#: Bits of the filter that picks the texts to compare in full. A fuller filter only lets more texts pass.
+FILTER_BITS = 1 << 24
 
 
 def runs_needed(recall: float = RECALL, similarity: float = SIMILARITY, depth: int = DEPTH) -> int:
@@ -157,6 +159,26 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"group": np.concatenate(found).view(np.int64), "item": np.concatenate(members)})
 
 
+def _bits(items: np.ndarray) -> np.ndarray:
+    return (mix(items.view(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def _item_filter(items: DataFrame) -> np.ndarray:
+    """A bit array of fixed size that is true at the bit of every item."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_BITS, bool)
+        for batch in batches:
+            bits[_bits(batch.column(0).to_numpy())] = True
+        words = np.packbits(bits).view(np.int64)
+        yield pa.RecordBatch.from_pydict({"word": np.flatnonzero(words), "bits": words[words != 0]})
+
+    words = items.mapInArrow(fill, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return np.unpackbits(out.view(np.uint8)).view(bool)
+
+
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements every two sets have in common."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -238,16 +260,21 @@ def near_duplicates(docs: DataFrame, folder: str | None = None) -> DataFrame:
     alike = buckets.repartition("path").sortWithinPartitions("path").mapInArrow(_alike, "group long, item long")
     members = save(alike.distinct(), "members")
 
+    of_item = members.groupBy("item").agg(F.sort_array(F.collect_set("group")).alias("groups"))  # one per run and split at most
+    wanted = spark.sparkContext.broadcast(np.packbits(_item_filter(members.select("item"))))
+
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(wanted.value).view(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(bits[_bits(batch.column(0).to_numpy())]))
             for run in runs(batch.column(1)):
                 found, starts = shingles(*run.words())
                 sets = [np.unique(found[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(run.first, len(run)), pa.array(sets, pa.binary())], ["item", "shingles"])
 
-    of_item = members.groupBy("item").agg(F.sort_array(F.collect_set("group")).alias("groups"))  # one per run and split at most
-    wanted = docs.select(F.col("doc_id").cast("long").alias("item"), F.col("text").cast("string")).join(of_item.select("item"), "item", "left_semi")
-    sets = wanted.mapInArrow(to_sets, "item long, shingles binary").groupBy("item").agg(F.min("shingles").alias("shingles"))
+    # Only the few texts with a likely partner leave the tasks that read them.
+    named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("item"), F.col("text").cast("string"))
+    sets = named.mapInArrow(to_sets, "item long, shingles binary").groupBy("item").agg(F.min("shingles").alias("shingles"))
     known = of_item.join(one_each.select("item", "copies"), "item").join(sets, "item")
     ready = members.join(known, "item").select("group", "item", "copies", "groups", "shingles")
     links = save(ready.repartition("group").sortWithinPartitions("group").mapInArrow(_verify, "item long, root long, links long"), "links")
