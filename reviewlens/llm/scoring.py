@@ -30,9 +30,9 @@ from reviewlens.llm.files import open_folder, publish, saver
 from reviewlens.sources.workspace import run_dir
 
 PRIOR = 100.0
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 5 << 20
 #: Blocks whose distinct words and bigrams come to about one shard.
-BLOCKS_PER_SHARD = 2
+BLOCKS_PER_SHARD = 4
 
 _END = np.uint64(0)  # the hash of the token that ends a text, and stands before the next one
 
