@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import tokens
 from reviewlens.llm.arrays import runs
+from reviewlens.llm.files import saver
 from reviewlens.sources.workspace import run_dir
 
 CAPACITY = 1024
@@ -99,15 +100,15 @@ def plan(counts: dict[int, int], capacity: int) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = CAPACITY, folder: str | None = None) -> DataFrame:
     """``pieces`` (doc_id, piece, length and any others) with a ``sequence_id`` and a gapless ``offset`` in it.
 
-    Lengths must lie between 1 and ``capacity``. The range-sorted pieces are stored in
+    Lengths must lie between 1 and ``capacity``. The pieces are stored in
     ``folder``, by default a new one under the shared folder.
     """
     spark = pieces.sparkSession
-    folder = folder or run_dir(spark, "packing")
+    save = saver(spark, folder or run_dir(spark, "packing"))
+    pieces = save(pieces, "pieces")  # range partitioning reads them twice
     order = [F.col("length").desc(), F.col("doc_id"), F.col("piece")]
     ranged = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged.withColumn("_at", F.monotonically_increasing_id()).write.parquet(f"{folder}/pieces")
-    stored = spark.read.parquet(f"{folder}/pieces").withColumn("_part", F.shiftright("_at", 33))
+    stored = save(ranged.withColumn("_at", F.monotonically_increasing_id()), "ranged").withColumn("_part", F.shiftright("_at", 33))
 
     # Ranges hold neighbouring lengths: one row per range and length, hardly more than there are ranges and lengths.
     shares = stored.groupBy("_part", "length").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
