@@ -28,7 +28,7 @@ def saver(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFr
     """A function that stores a table in ``folder`` under a name and gives it back as read from there."""
 
     def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     return save

@@ -81,7 +81,7 @@ def _blocks(docs: DataFrame, folder: str) -> DataFrame:
                 counts = np.bincount(index, np.repeat(held_out[own] == 0, lengths), len(words)).astype(np.uint32)
                 ids = doc_ids.slice(run.first, len(run))
                 _write_arrays(files, f"{path}/{block}.texts", ids.fill_null(0).to_numpy(), np.asarray(ids.is_null()).astype(np.uint8), held_out[own], lengths, index.astype(np.uint32))
-                _write_arrays(files, f"{path}/{block}.words", words)
+                _write_arrays(files, f"{path}/{block}.words", words.astype(np.uint32))
                 yield pa.RecordBatch.from_pydict({"block": [block], "words": [words.tobytes()], "counts": [counts.tobytes()]})
                 block += 1
 
@@ -92,11 +92,16 @@ def _read_texts(files: fs.FileSystem, path: str, block: int) -> list[np.ndarray]
     return _read_arrays(files, f"{path}/{block}.texts", "<i8", "u1", "u1", "<i8", "<u4")
 
 
+def _shard(words: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each word, from the low half of its hash."""
+    return words.astype(np.uint32).astype(np.int64) % shards
+
+
 def _to_word_shards(shards: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words, counts in zip(batch.column(0).to_pylist(), _bytes(batch.column(1), "<u8"), _bytes(batch.column(2), "<u4"), strict=True):
-                of = (words % np.uint64(shards)).astype(np.int64)
+                of = _shard(words, shards)
                 for shard in np.unique(of).tolist():
                     yield pa.RecordBatch.from_pydict({"shard": [shard], "block": [block], "words": [words[of == shard].tobytes()], "counts": [counts[of == shard].tobytes()]})
 
@@ -148,8 +153,8 @@ class _Exchange:
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
                 part = batch.slice(a, b - a)
                 block, shard = part.column(0)[0].as_py(), part.column(1).to_pylist()
-                words = _read_arrays(files, f"{path}/{block}.words", "<u8")[0]
-                ids, counts, of = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), (words % np.uint64(self.shards)).astype(np.int64)
+                words = _read_arrays(files, f"{path}/{block}.words", "<u4")[0]
+                ids, counts, of = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), _shard(words, self.shards)
                 for s, ranks, n in zip(shard, _bytes(part.column(2), "<u4"), _bytes(part.column(3), "<i8"), strict=True):
                     ids[of == s], counts[of == s] = ranks.astype(np.int64) * self.shards + s, n
                 _write_arrays(files, f"{path}/{block}.known", ids, counts)

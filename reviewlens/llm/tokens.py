@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from reviewlens.llm.arrays import IS_SPACE, Run
 
 #: Distinct pieces a worker remembers; the cache starts anew beyond it, which changes no result.
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 3 << 19
 
 _BYTES = np.arange(256)
 #: First bytes of characters that may be white space beyond ASCII.
@@ -48,7 +48,7 @@ class Encoder:
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.flat = np.empty(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)  # piece i's ids end at ends[i + 1]
+        self.ends = np.zeros(1 << 16, np.int32)  # piece i's ids end at ends[i + 1]
 
     def _learn(self, pieces: list[str]) -> None:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -81,13 +81,13 @@ class Encoder:
             self._forget()
         if new := [w for w in words if w not in self.known]:
             self._learn(new)
-        code = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        code = np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))[coded.indices.to_numpy()]
         begin = self.ends[code]
         lengths = self.ends[code + 1] - begin
-        ends = np.cumsum(lengths)
-        ids = self.flat[np.arange(ends[-1]) + np.repeat(begin - ends + lengths, lengths)]
+        ends = np.cumsum(lengths, dtype=np.int32)  # a run has fewer ids than bytes
+        ids = self.flat[np.arange(ends[-1], dtype=np.int32) + np.repeat(begin - ends + lengths, lengths)]
         upto = np.concatenate([[0], ends])[np.searchsorted(borders, run.offsets)]
-        return ids, np.diff(upto)
+        return ids, np.diff(upto).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
