@@ -172,7 +172,8 @@ def read_token_files(spark: SparkSession, folder: str, shards: int) -> DataFrame
     sizes = spark.read.parquet(f"{folder}/counts").groupBy("shard").agg(F.sum("n").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     starts = sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return docs.join(starts, "shard").select("doc_id", (F.col("base") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
+    # Without the hint Spark would broadcast the documents, as it knows only how few files there are.
+    return docs.join(F.broadcast(starts), "shard").select("doc_id", (F.col("base") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
