@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from reviewlens.llm.arrays import IS_SPACE, Run
+from reviewlens.llm.arrays import IS_SPACE, Run, runs
 
 #: Distinct pieces a worker remembers; the cache starts anew beyond it, which changes no result.
 CACHED_PIECES = 3 << 19
@@ -46,21 +46,31 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.hashes = np.empty(0, np.uint64)  # of known pieces, in order; 64 bits name a piece
+        self.codes = np.empty(0, np.int32)
         self.flat = np.empty(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int32)  # piece i's ids end at ends[i + 1]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        n, used = len(self.known), self.ends[len(self.known)]
+        n, used = len(self.hashes), self.ends[len(self.hashes)]
         while n + len(found) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         while used + lengths.sum() > len(self.flat):
             self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
         self.flat[used : used + lengths.sum()] = np.fromiter((i for x in found for i in x), np.uint32, lengths.sum())
         self.ends[n + 1 : n + len(found) + 1] = used + np.cumsum(lengths)
-        self.known.update(zip(pieces, range(n, n + len(found)), strict=True))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.codes = np.insert(self.codes, at, n + order)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
 
     def ids(self, run: Run) -> tuple[np.ndarray, np.ndarray]:
         data, n = run.data, len(run.data)
@@ -76,12 +86,16 @@ class Encoder:
             return np.empty(0, np.uint32), np.zeros(len(run), np.int64)
         pieces = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_PIECES:
+        words = coded.dictionary
+        (own,) = runs(words, len(data) + 1)
+        hashes = own.hashes(own.offsets[:-1], own.offsets[1:])
+        if len(self.hashes) > CACHED_PIECES:
             self._forget()
-        if new := [w for w in words if w not in self.known]:
-            self._learn(new)
-        code = np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))[coded.indices.to_numpy()]
+        at, known = self._find(hashes)
+        if not known.all():
+            self._learn(hashes[~known], words.filter(pa.array(~known)).to_pylist())
+            at, _ = self._find(hashes)
+        code = self.codes[at][coded.indices.to_numpy()]
         begin = self.ends[code]
         lengths = self.ends[code + 1] - begin
         ends = np.cumsum(lengths, dtype=np.int32)  # a run has fewer ids than bytes
