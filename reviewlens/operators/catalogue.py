@@ -46,10 +46,9 @@ def controller_support_labels(
 def primary_genre(app_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """Per app: the name of its lowest genre id that exists in the lookup.
 
-    The lookup is a fixed list of a few dozen genres, so it is broadcast.
     Bridge rows naming an unknown genre id drop out.
     """
-    lookup = F.broadcast(genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre")))
+    lookup = genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre"))
     return (
         app_genres.filter(F.col("appid").isNotNull())
         .join(lookup, "genre_id")

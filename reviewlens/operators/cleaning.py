@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import (
+    NOT_BLANK,
     created_date,
     iso_date,
     minutes_to_hours,
@@ -45,8 +46,8 @@ def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def keep_named_games(apps: DataFrame) -> DataFrame:
-    """Type exactly ``game`` (``Game`` is not) and a name that is not blank once trimmed."""
-    return apps.filter((F.col("type") == F.lit("game")) & (F.trim(F.col("name")) != F.lit("")))
+    """Type exactly ``game`` (``Game`` is not) and a name with a visible character."""
+    return apps.filter((F.col("type") == F.lit("game")) & F.col("name").rlike(NOT_BLANK))
 
 
 def review_candidates(raw: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ FROM (
 WHERE pick = 1 AND review_date IS NOT NULL
 """
 
-CLEANED_APPS_SQL = """
+CLEANED_APPS_SQL = r"""
 SELECT appid, name, type, is_free, release_date, metacritic_score, recommendations_total, mat_final_price,
        mat_currency, supported_languages, mat_achievement_count
 FROM (
@@ -173,7 +174,7 @@ FROM (
            mat_final_price, mat_currency, supported_languages,
            TRY_CAST(mat_achievement_count AS INTEGER) AS mat_achievement_count
     FROM applications
-    WHERE appid IS NOT NULL AND name IS NOT NULL AND type = 'game' AND trim(name) <> ''
+    WHERE appid IS NOT NULL AND name IS NOT NULL AND type = 'game' AND regexp_matches(name, '[^\s\pZ\x{0B}\x{1C}-\x{1F}\x{85}]')
   ) converted
 ) ranked
 WHERE pick = 1

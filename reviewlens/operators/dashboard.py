@@ -79,20 +79,21 @@ def trim_top_reviewed(
     cuts = per_value.withColumn(
         "__through", F.sum("__c").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
     ).select(
-        by,
+        F.col(by).alias("__by"),
         (F.col("__through") - F.col("__c")).alias("__before"),
         F.col("__through"),
         cut.cast("long").alias("__cut"),
     )
-    keep_whole = cuts.filter(F.col("__before") >= F.col("__cut")).select(by)
+    keep_whole = cuts.filter(F.col("__before") >= F.col("__cut")).select("__by")
     straddle = cuts.filter((F.col("__before") < F.col("__cut")) & (F.col("__through") > F.col("__cut"))).select(
-        by, (F.col("__cut") - F.col("__before")).alias("__drop")
+        "__by", (F.col("__cut") - F.col("__before")).alias("__drop")
     )
-    kept = games.join(keep_whole, by, "left_semi")
+    same = F.col(by).eqNullSafe(F.col("__by"))  # games without a value rank last and stay
+    kept = games.join(keep_whole, same, "left_semi")
     partial = (
-        exact_positions(games.join(straddle, by), "appid", name="__pos")
+        exact_positions(games.join(straddle, same), "appid", name="__pos")
         .filter(F.col("__pos") > F.col("__drop"))
-        .drop("__pos", "__drop")
+        .drop("__pos", "__drop", "__by")
     )
     return kept.select(*games.columns).unionByName(partial.select(*games.columns))
 

@@ -6,10 +6,9 @@ aggregations so that training and scoring are ordinary distributed jobs:
 * Tokens are the lower-cased letter-and-digit runs of any script (``\\p{L}``
   and ``\\p{N}``), so Chinese, Cyrillic or emoji-laden text never fails.
 * Training counts, per word, the positive and negative training reviews that
-  contain it (a partial/final aggregation keyed by word). Words in fewer than
-  ``min_reviews`` training reviews are dropped: the export is full of one-off
-  junk tokens, whose smoothed ratios would only add noise.
-* A word's weight is its smoothed log-ratio of presence rates; a review's
+  contain it (a partial/final aggregation keyed by word).
+* A word's weight is its smoothed log-ratio of presence rates, drawn towards
+  zero for rare words, whose ratios are mostly chance; a review's
   log-odds are the class prior plus the weights of its distinct words, and
   the probability is their logistic transform.
 
@@ -26,16 +25,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.columns import NOT_BLANK
 from reviewlens.sources.workspace import stored
 
 HELD_OUT_EVERY = 10
-MIN_REVIEWS = 10
+#: A word seen in this many reviews counts half as much as its counts alone say.
+HALF_TRUST = 10.0
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def labelled_texts(reviews: DataFrame) -> DataFrame:
     """Cleaned reviews with non-blank text, labelled by their vote."""
-    return reviews.filter(F.col("review_text").isNotNull() & (F.trim(F.col("review_text")) != F.lit(""))).select(
+    return reviews.filter(F.col("review_text").rlike(NOT_BLANK)).select(
         "recommendationid", "review_text", "is_positive"
     )
 
@@ -47,7 +48,7 @@ def distinct_words(texts: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def fit_word_weights(
-    train: DataFrame, min_reviews: int = MIN_REVIEWS, smoothing: float = 1.0
+    train: DataFrame, half_trust: float = HALF_TRUST, smoothing: float = 1.0
 ) -> tuple[DataFrame, Column]:
     """Per-word log-ratio weights and the prior log-odds (a scalar subquery column).
 
@@ -60,21 +61,23 @@ def fit_word_weights(
     counts = (
         with_total.groupBy("word")
         .agg(F.count_if(F.col("is_positive")).alias("__a"), F.count_if(~F.col("is_positive")).alias("__b"))
-        .filter((F.col("__a") + F.col("__b") >= F.lit(min_reviews)) | (F.col("word") == F.lit("")))
     )
     counts = stored(counts)
     totals = counts.filter(F.col("word") == F.lit(""))
-    positives = totals.select("__a").scalar()
-    negatives = totals.select("__b").scalar()
+    # No training review at all, or none of one kind, leaves the counts at zero.
+    positives = F.coalesce(totals.select("__a").scalar(), F.lit(0))
+    negatives = F.coalesce(totals.select("__b").scalar(), F.lit(0))
     s = F.lit(smoothing)
     weight = F.log((F.col("__a") + s) / (positives + s * 2)) - F.log((F.col("__b") + s) / (negatives + s * 2))
-    prior = F.log(positives.cast("double") / negatives.cast("double"))
+    prior = F.log((positives + s) / (negatives + s))
+    seen = F.col("__a") + F.col("__b")
+    weight = weight * seen / (seen + F.lit(half_trust))
     words = counts.filter(F.col("word") != F.lit("")).select("word", weight.alias("weight"))
     return words, prior
 
 
 def review_sentiment(
-    reviews: DataFrame, held_out_every: int = HELD_OUT_EVERY, min_reviews: int = MIN_REVIEWS
+    reviews: DataFrame, held_out_every: int = HELD_OUT_EVERY, half_trust: float = HALF_TRUST
 ) -> DataFrame:
     """Trains on reviews whose id is not a multiple of ``held_out_every`` and scores the rest.
 
@@ -85,7 +88,7 @@ def review_sentiment(
     held_out = F.pmod(F.col("recommendationid"), F.lit(held_out_every)) == 0
     train = data.filter(F.col("recommendationid").isNotNull() & ~held_out)
     test = data.filter(held_out)
-    weights, prior = fit_word_weights(train, min_reviews)
+    weights, prior = fit_word_weights(train, half_trust)
     evidence = (
         distinct_words(test, ["recommendationid"])
         .join(weights, "word")

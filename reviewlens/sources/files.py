@@ -9,6 +9,7 @@ one-row JSON.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.schemas import RAW_SCHEMAS
@@ -40,7 +41,25 @@ def read_raw_csv(
     spark: SparkSession, path: str, schema: T.StructType, mode: str = "DROPMALFORMED"
 ) -> DataFrame:
     """A CSV export with the declared schema; malformed records are dropped by default."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", mode).schema(schema).csv(path)
+    return _read_by_name(spark, path, schema, CSV_OPTIONS, mode)
+
+
+def _read_by_name(spark: SparkSession, path: str, schema: T.StructType, options: dict, mode: str) -> DataFrame:
+    """The columns of ``schema``, found by their names in the header, in whatever order it has them.
+
+    Other columns are ignored, a missing one is an error. A value that its column's type cannot
+    hold makes the record malformed: it is dropped or, in other modes than DROPMALFORMED, null.
+    """
+    header = spark.read.options(**options).option("header", "true").csv(path).columns
+    if missing := [f.name for f in schema if f.name not in header]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    text = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    raw = spark.read.options(**options).options(header="true", enforceSchema="false", mode=mode).schema(text).csv(path)
+    typed = [f for f in schema if f.dataType != T.StringType()]
+    if mode == "DROPMALFORMED":
+        for f in typed:
+            raw = raw.where(F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull())
+    return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) if f in typed else F.col(f.name) for f in schema])
 
 
 def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
@@ -52,7 +71,7 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "c
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A single-line lookup CSV (genres, bridges) with a header and a declared schema."""
-    return spark.read.option("header", "true").option("mode", "DROPMALFORMED").schema(schema).csv(path)
+    return _read_by_name(spark, path, schema, {}, "DROPMALFORMED")
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
