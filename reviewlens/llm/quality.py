@@ -133,7 +133,8 @@ def quality(docs: DataFrame) -> DataFrame:
     the others, those are ``kept`` whose ``ratio`` (size to compressed size) over the ``usual`` one
     for their length lies within the limits, unless most of their full chunks lie outside theirs
     (``bad_chunks`` is that share). Null and empty texts have no words and fail. Each row counts
-    for itself; other columns are ignored.
+    for itself; other columns are ignored. In a tiny corpus, a text far longer or shorter than all
+    others sets the expectation for its own length and so passes.
     """
     measured = stored(measure(docs))
     rated = measured.withColumn("usual", usual_ratio(measured))

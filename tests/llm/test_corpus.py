@@ -143,13 +143,16 @@ def test_quality_counts(docs, odd, empty, rows):
     assert quality.quality(odd).count() == 12 and quality.quality(empty).count() == 0
 
 
-def test_quality_rejects_what_compresses_unlike_prose(spark, rows):
+def test_quality_rejects_what_compresses_unlike_prose(spark):
+    # Made-up prose of many lengths: the limits of a length come from the texts around it.
     rng = random.Random(1)
+    vocabulary = ["".join(rng.choice("abcdeéfghiß") for _ in range(rng.randint(2, 8))) for _ in range(400)]
+    prose = [(i, " ".join(rng.choice(vocabulary) for _ in range(rng.randint(60, 900)))) for i in range(80)]
     noise = " ".join("".join(chr(rng.randrange(33, 0x3000)) for _ in range(8)) for _ in range(200))
     numbered = "\n".join(f"Item {i} costs the same amount as it did in the year before" for i in range(100, 180))
-    given = [(i, t) for i, t, *_ in rows[:60]] + [(100, noise), (101, numbered)]
+    given = [*prose, (100, noise), (101, numbered)]
     kept = {r["doc_id"]: r["kept"] for r in quality.quality(spark.createDataFrame(given, "doc_id long, text string")).collect()}
-    assert not kept[100] and not kept[101] and sum(kept.values()) >= 57
+    assert not kept[100] and not kept[101] and sum(kept.values()) >= 77
 
 
 def test_languages_of_held_out_texts(spark, empty, odd):
