@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from reviewlens.schemas import GENRES_SCHEMA, SUMMARY_SCHEMA
@@ -74,3 +75,11 @@ def test_report_round_trip(spark):
     write_report(row, f"{folder}/summary")
     assert read_report(spark, f"{folder}/summary", SUMMARY_SCHEMA).collect() == row.collect()
     assert read_report(spark, f"{folder}/nothing", SUMMARY_SCHEMA).count() == 0
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,extra,id\nx,1,7\ny,2,none\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    assert [tuple(r) for r in read_lookup_csv(spark, str(tmp_path), schema).collect()] == [(7, "x")]
+    with pytest.raises(ValueError, match="no column other"):
+        read_lookup_csv(spark, str(tmp_path), T.StructType([T.StructField("other", T.StringType())]))
