@@ -2,7 +2,8 @@
 
 ``refresh`` runs the nightly refresh from raw exports into an output folder.
 ``show`` runs one query over a folder of input tables and prints its rows
-(or writes them as Parquet with ``--out``).
+(or writes them as Parquet with ``--out``); ``--set`` passes parameters such as
+``genre=Action`` or ``start=2024-01-01``.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     show = sub.add_parser("show", help="run one query over a folder of input tables")
     show.add_argument("query", choices=sorted(QUERIES))
     show.add_argument("--data", required=True)
+    show.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query, such as genre=Action"
+    )
     show.add_argument("--rows", type=int, default=20)
     show.add_argument("--out", help="write the result as Parquet here instead of printing it")
     args = parser.parse_args(argv)
@@ -53,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         counts = nightly_refresh(spark, raw, args.out, raw_format=args.format, games_limit=None if args.uncapped else 5000)
         counts.show(truncate=False)
     else:
-        result = QUERIES[args.query](spark, args.data)
+        result = QUERIES[args.query](spark, args.data, **dict(setting.split("=", 1) for setting in args.set))
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:

@@ -13,10 +13,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import approx, catalogue, cleaning, dashboard, keywords, market, review_marts, sentiment
-from reviewlens.plans import nightly, reports
+from reviewlens.operators import approx, catalogue, cleaning, dashboard, keywords, market, market_research, review_marts, sentiment
+from reviewlens.plans import nightly, quarantine, reports
 from reviewlens.sources.files import read_input
-from reviewlens.sources.workspace import stored
+from reviewlens.sources.workspace import run_dir, stored
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def _stored_games(spark: SparkSession, data_dir: str, limit: int | None = 5000)
     return stored(_games(spark, data_dir, limit))
 
 
-def _view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.dashboard_view(_stored_games(spark, data_dir))
+def _view(spark: SparkSession, data_dir: str, **slicers) -> DataFrame:
+    return dashboard.dashboard_view(_stored_games(spark, data_dir), **slicers)
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,16 @@ def recent_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_marts.recent_daily_trend(daily_review_summary(spark, data_dir))
 
 
+def daily_trend_between(
+    spark: SparkSession, data_dir: str, start: str | None = "2020-01-01", end: str | None = "2020-12-31"
+) -> DataFrame:
+    return review_marts.daily_trend_between(daily_review_summary(spark, data_dir), start, end)
+
+
+def language_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_marts.language_sentiment(_reviews(spark, data_dir))
+
+
 def enriched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_marts.enriched_reviews(_reviews(spark, data_dir), _apps(spark, data_dir))
 
@@ -102,6 +112,10 @@ def keyword_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.keyword_weights(common_words(spark, data_dir))
 
 
+def praise_and_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords.praise_and_complaint_words(_stored_reviews(spark, data_dir, ["is_positive", "review_text"]))
+
+
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.approx_top_keywords(_stored_reviews(spark, data_dir, ["review_text"]))
 
@@ -118,12 +132,26 @@ def games_analytics_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return _games(spark, data_dir, limit=None)
 
 
-def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _view(spark, data_dir)
+def dashboard_view(
+    spark: SparkSession,
+    data_dir: str,
+    search: str | None = None,
+    genre: str | None = None,
+    year: int | None = None,
+    max_price: float | None = None,
+) -> DataFrame:
+    return _view(spark, data_dir, search=search, genre=genre, year=year, max_price=max_price)
 
 
-def served_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.served_games(_games(spark, data_dir))
+def served_games(
+    spark: SparkSession,
+    data_dir: str,
+    genre: str | None = None,
+    min_price: float | None = None,
+    max_price: float | None = None,
+    year: int | None = None,
+) -> DataFrame:
+    return dashboard.served_games(_games(spark, data_dir), genre, min_price, max_price, year)
 
 
 def slicer_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,24 +218,43 @@ def revenue_leaderboard_cli(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.top_revenue_games(_games(spark, data_dir))
 
 
+def game_success_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_research.game_success_factors(_stored_games(spark, data_dir, limit=None))
+
+
+def genre_market_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_research.genre_market_by_year(
+        _reviews(spark, data_dir),
+        _apps(spark, data_dir),
+        read_input(spark, data_dir, "application_genres"),
+        read_input(spark, data_dir, "genres"),
+    )
+
+
 def approx_game_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = ["appid", "recommendationid", "is_positive", "author_steamid"]
-    return approx.approx_game_unique_reviewers(_stored_reviews(spark, data_dir, columns))
+    return approx.approx_game_unique_reviewers(_reviews(spark, data_dir))
 
 
 def approx_daily_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = ["review_date", "recommendationid", "is_positive", "playtime_hours", "appid", "author_steamid"]
-    return approx.approx_daily_summary(_stored_reviews(spark, data_dir, columns))
+    return approx.approx_daily_summary(_reviews(spark, data_dir))
 
 
 def approx_global_unique_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_unique_reviewers_by_language(_stored_reviews(spark, data_dir, ["language", "author_steamid"]))
+    return approx.approx_unique_reviewers_by_language(_reviews(spark, data_dir))
 
 
 def review_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.review_sentiment(_reviews(spark, data_dir))
 
 
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine.quarantine_rejected(
+        read_input(spark, data_dir, "reviews"),
+        read_input(spark, data_dir, "applications"),
+        run_dir(spark, "rejected_records"),
+    )
+
+
 def data_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quality_log_job(spark, data_dir)
 

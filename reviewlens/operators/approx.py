@@ -1,12 +1,10 @@
-"""Distinct counts estimated with HyperLogLog++, exact where the count is small.
+"""Distinct counts estimated with theta sketches, in one pass over the reviews.
 
-``approx_count_distinct`` keeps a fixed-size sketch per group, so distinct
-reviewers per app or per day cost no shuffle of (group, reviewer) pairs. A
-sketch alone is not exact for small groups, so groups whose estimate is at or
-below ``exact_below`` are recounted exactly; their rows are few by definition,
-so the exact pass stays cheap. Per-app and per-date sketches use a relative
-standard deviation of 2% (about 3 KiB per group); the few per-language groups
-use 1%, which keeps them within 5% of the true count.
+A sketch keeps the smallest hashes of a group's values, so distinct reviewers per app or per day
+cost no shuffle of (group, reviewer) pairs. It holds every value, and so counts exactly, until the
+group has more distinct values than the sketch has entries. Beyond that the standard error is one
+over the square root of the entries: 1.6% for the 4,096 entries kept per app or date, 0.8% for the
+16,384 kept for each of the few languages.
 """
 
 from __future__ import annotations
@@ -17,70 +15,34 @@ from pyspark.sql import functions as F
 from reviewlens.functions.columns import mean_of_tenths, tenths
 from reviewlens.schemas import DAILY_COLUMNS
 
-SKETCH_RSD = 0.02
-FINE_SKETCH_RSD = 0.01
-EXACT_BELOW = 1000
+#: Entries of a sketch, as powers of two.
+SKETCH_BITS = 12
+FINE_SKETCH_BITS = 14
 
 
-def hybrid_distinct(
-    df: DataFrame,
-    keys: list[str],
-    columns: dict[str, str],
-    measures: list | None = None,
-    rsd: float = SKETCH_RSD,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """Per ``keys`` group: ``measures`` plus, for each ``name -> column``, an estimated distinct count.
-
-    All sketches come from one aggregation. Groups whose estimate is at most
-    ``exact_below`` get the exact count instead. Pass ``df`` already projected
-    to the columns used: every branch then reads the same plan, so Spark runs
-    the work under it (for cleaned reviews, the de-duplication shuffle) once
-    and reuses its shuffle output. Null keys match null-safely.
-    """
-    sketched = df.groupBy(*keys).agg(
-        *(measures or []),
-        *[F.approx_count_distinct(col, rsd).alias(f"__est_{name}") for name, col in columns.items()],
-    )
-    result = sketched
-    for name, col in columns.items():
-        small = sketched.filter(F.col(f"__est_{name}") <= exact_below).select(*keys)
-        exact = (
-            df.join(small, [df[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-            .groupBy(*keys)
-            .agg(F.count_distinct(col).alias(f"__exact_{name}"))
-        )
-        result = result.join(exact, [result[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-            *[result[c] for c in result.columns], exact[f"__exact_{name}"]
-        )
-    return result.select(
-        *[c for c in sketched.columns if not c.startswith("__est_")],
-        *[F.coalesce(F.col(f"__exact_{name}"), F.col(f"__est_{name}")).alias(name) for name in columns],
-    )
+def estimated_distinct(column: str, bits: int = SKETCH_BITS):
+    """Aggregate: about how many distinct non-null values ``column`` has."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, bits))
 
 
 def approx_game_unique_reviewers(reviews: DataFrame) -> DataFrame:
     """Per reviewed app: exact review and positive counts, estimated distinct reviewers."""
-    narrow = reviews.select("appid", "recommendationid", "is_positive", "author_steamid")
-    return hybrid_distinct(
-        narrow,
-        ["appid"],
-        {"unique_reviewers": "author_steamid"},
-        [F.count("recommendationid").alias("total_reviews"), F.count_if(F.col("is_positive")).alias("positive_reviews")],
-    ).select("appid", "total_reviews", "positive_reviews", "unique_reviewers")
+    return reviews.groupBy("appid").agg(
+        F.count("recommendationid").alias("total_reviews"),
+        F.count_if(F.col("is_positive")).alias("positive_reviews"),
+        estimated_distinct("author_steamid").alias("unique_reviewers"),
+    )
 
 
 def approx_daily_summary(reviews: DataFrame) -> DataFrame:
     """The daily summary with estimated distinct games and reviewers per date."""
-    narrow = reviews.select("review_date", "recommendationid", "is_positive", "playtime_hours", "appid", "author_steamid")
-    measures = [
+    counted = reviews.groupBy("review_date").agg(
         F.count("recommendationid").alias("total_reviews"),
         F.count_if(F.col("is_positive")).alias("positive_reviews"),
         F.sum(tenths("playtime_hours")).alias("__tenths"),
         F.count(F.lit(1)).alias("__rows"),
-    ]
-    counted = hybrid_distinct(
-        narrow, ["review_date"], {"unique_reviewers": "author_steamid", "unique_games": "appid"}, measures
+        estimated_distinct("appid").alias("unique_games"),
+        estimated_distinct("author_steamid").alias("unique_reviewers"),
     )
     return (
         counted.select(
@@ -98,15 +60,22 @@ def approx_daily_summary(reviews: DataFrame) -> DataFrame:
 
 
 def approx_unique_reviewers_by_language(reviews: DataFrame) -> DataFrame:
-    """Estimated distinct reviewers per stored language (null is its own group) and overall."""
-    narrow = reviews.select("language", "author_steamid")
-    tagged = narrow.select(F.lit("language").alias("scope"), "language", "author_steamid").unionByName(
-        narrow.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("language"), "author_steamid")
+    """Estimated distinct reviewers per stored language (null is its own group) and overall.
+
+    The overall row merges the languages' sketches, so the reviews are read once.
+    """
+    by_language = reviews.groupBy("language").agg(
+        F.count(F.lit(1)).alias("reviews"), F.theta_sketch_agg("author_steamid", FINE_SKETCH_BITS).alias("sketch")
+    )
+    scopes = F.array(
+        F.struct(F.lit("language").alias("scope"), F.col("language")),
+        F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("language")),
+    )
+    return (
+        by_language.select(F.inline(scopes), "reviews", "sketch")
+        .groupBy("scope", "language")
+        .agg(
+            F.sum("reviews").alias("reviews"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", FINE_SKETCH_BITS)).alias("unique_reviewers"),
+        )
     )
-    return hybrid_distinct(
-        tagged,
-        ["scope", "language"],
-        {"unique_reviewers": "author_steamid"},
-        [F.count(F.lit(1)).alias("reviews")],
-        rsd=FINE_SKETCH_RSD,
-    ).select("scope", "language", "reviews", "unique_reviewers")

@@ -26,7 +26,6 @@ REVIEW_REQUIRED = ["appid", "author_steamid", "voted_up", "timestamp_created"]
 APP_REQUIRED = ["appid", "name"]
 
 
-
 def review_preference() -> list:
     """Order among rows sharing a review id: latest date first, then every output
     column ascending (strings by code point, false before true), nulls last."""
@@ -50,6 +49,42 @@ def keep_named_games(apps: DataFrame) -> DataFrame:
     return apps.filter((F.col("type") == F.lit("game")) & F.col("name").rlike(NOT_BLANK))
 
 
+def review_values() -> list:
+    """The cleaned review columns, computed from a raw row."""
+    return [
+        F.col("recommendationid"),
+        F.col("appid"),
+        F.col("author_steamid"),
+        minutes_to_hours("author_playtime_forever").alias("playtime_hours"),
+        F.col("author_playtime_at_review"),
+        F.col("language"),
+        F.col("review_text"),
+        created_date("timestamp_created").alias("review_date"),
+        vote_flag("voted_up").alias("is_positive"),
+        F.col("votes_up"),
+        F.col("votes_funny"),
+        F.col("weighted_vote_score"),
+        F.col("steam_purchase"),
+    ]
+
+
+def app_values() -> list:
+    """The cleaned catalogue columns, computed from a raw row."""
+    return [
+        F.col("appid"),
+        F.col("name"),
+        F.col("type"),
+        F.col("is_free"),
+        iso_date("release_date").alias("release_date"),
+        F.col("metacritic_score").try_cast("int").alias("metacritic_score"),
+        truncated_count("recommendations_total").alias("recommendations_total"),
+        F.col("mat_final_price"),
+        F.col("mat_currency"),
+        F.col("supported_languages"),
+        F.col("mat_achievement_count").try_cast("int").alias("mat_achievement_count"),
+    ]
+
+
 def review_candidates(raw: DataFrame) -> DataFrame:
     """Valid raw reviews converted to the cleaned columns, not yet de-duplicated.
 
@@ -59,21 +94,7 @@ def review_candidates(raw: DataFrame) -> DataFrame:
     """
     return (
         drop_missing(raw, REVIEW_REQUIRED)
-        .select(
-            F.col("recommendationid"),
-            F.col("appid"),
-            F.col("author_steamid"),
-            minutes_to_hours("author_playtime_forever").alias("playtime_hours"),
-            F.col("author_playtime_at_review"),
-            F.col("language"),
-            F.col("review_text"),
-            created_date("timestamp_created").alias("review_date"),
-            vote_flag("voted_up").alias("is_positive"),
-            F.col("votes_up"),
-            F.col("votes_funny"),
-            F.col("weighted_vote_score"),
-            F.col("steam_purchase"),
-        )
+        .select(*review_values())
         .filter(F.col("review_date").isNotNull())
     )
 
@@ -96,19 +117,7 @@ def app_candidates(raw: DataFrame) -> DataFrame:
     """
     return (
         keep_named_games(drop_missing(raw, APP_REQUIRED))
-        .select(
-            F.col("appid"),
-            F.col("name"),
-            F.col("type"),
-            F.col("is_free"),
-            iso_date("release_date").alias("release_date"),
-            F.col("metacritic_score").try_cast("int").alias("metacritic_score"),
-            truncated_count("recommendations_total").alias("recommendations_total"),
-            F.col("mat_final_price"),
-            F.col("mat_currency"),
-            F.col("supported_languages"),
-            F.col("mat_achievement_count").try_cast("int").alias("mat_achievement_count"),
-        )
+        .select(*app_values())
     )
 
 

@@ -1,8 +1,8 @@
 """What the dashboard shows: slicing, search, outlier trim and the sortable table.
 
-All operators take rows shaped like the games analytics mart and return
-lazy DataFrames; they never collect. The outlier trim removes an exact number
-of top rows by rank without a single-partition window (see ``trim_top_reviewed``).
+All operators take rows shaped like the games analytics mart. The outlier trim removes an exact
+number of top rows by rank without a window over all rows; it runs one small job when it is called,
+to cut value ranges (see ``trim_top_reviewed``). The others are lazy.
 """
 
 from __future__ import annotations

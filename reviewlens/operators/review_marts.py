@@ -186,6 +186,39 @@ def recent_daily_trend(daily: DataFrame, n: int = 90) -> DataFrame:
     )
 
 
+def daily_trend_between(daily: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The daily summary's rows from ``start`` to ``end``, both ``yyyy-MM-dd`` and included, oldest first.
+
+    Without one of them that side is open; without both, the result is the recent trend. Numeric
+    nulls are shown as 0.
+    """
+    if start is None and end is None:
+        return recent_daily_trend(daily)
+    if start is not None:
+        daily = daily.filter(F.col("review_date") >= F.lit(start))
+    if end is not None:
+        daily = daily.filter(F.col("review_date") <= F.lit(end))
+    return daily.na.fill(0).orderBy("review_date").select(*DAILY_COLUMNS)
+
+
+def language_sentiment(reviews: DataFrame) -> DataFrame:
+    """Per stored language (null is its own): reviews, how positive they are, and its part of all positive ones."""
+    by_language = reviews.groupBy("language").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("is_positive")).alias("positive_reviews"),
+        F.sum(tenths("playtime_hours")).alias("__tenths"),
+    )
+    all_positive = F.sum("positive_reviews").over(Window.partitionBy(F.lit(0)))  # one row per language
+    return by_language.select(
+        "language",
+        "reviews",
+        "positive_reviews",
+        percent_one_decimal(F.col("positive_reviews"), F.col("reviews")).alias("positive_rate"),
+        F.coalesce(percent_one_decimal(F.col("positive_reviews"), all_positive), F.lit(0.0)).alias("share_of_positive"),
+        mean_of_tenths(F.col("__tenths"), F.col("reviews")).alias("avg_playtime_hours"),
+    )
+
+
 def enriched_reviews(reviews: DataFrame, apps: DataFrame) -> DataFrame:
     """Each cleaned review of a cleaned game with the game's store attributes.
 
@@ -278,6 +311,27 @@ SELECT * FROM (
 ORDER BY review_date
 """
 
+DAILY_TREND_2020_SQL = f"""
+SELECT * FROM ({DAILY_REVIEW_SUMMARY_SQL}) daily
+WHERE review_date BETWEEN '2020-01-01' AND '2020-12-31'
+ORDER BY review_date
+"""
+
+LANGUAGE_SENTIMENT_SQL = f"""
+WITH counted AS (
+  SELECT language, count(*) AS reviews, count(*) FILTER (WHERE is_positive) AS positive_reviews,
+         CAST(sum(CAST(round(playtime_hours * 10) AS BIGINT)) AS BIGINT) AS tenths
+  FROM ({CLEANED_REVIEWS_SQL}) reviews_ GROUP BY language
+), totals AS (SELECT CAST(sum(positive_reviews) AS BIGINT) AS all_positive FROM counted)
+SELECT language, reviews, positive_reviews,
+       CAST((2000 * positive_reviews + reviews) // (2 * reviews) AS DOUBLE) / 10 AS positive_rate,
+       CASE WHEN all_positive = 0 THEN 0.0
+            ELSE CAST((2000 * positive_reviews + all_positive) // (2 * all_positive) AS DOUBLE) / 10
+       END AS share_of_positive,
+       CAST((2 * tenths + reviews) // (2 * reviews) AS DOUBLE) / 10 AS avg_playtime_hours
+FROM counted, totals
+"""
+
 ENRICHED_REVIEWS_SQL = f"""
 {_CLEANED}
 SELECT r.recommendationid, r.appid, r.author_steamid, r.playtime_hours, r.review_date, r.is_positive,

@@ -146,6 +146,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Writes an empty file, with the folders above it."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder and its contents. Callers pass only folders they wrote themselves."""

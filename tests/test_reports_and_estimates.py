@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewlens import jobs
 from reviewlens.operators import approx, cleaning, keywords, quality
-from reviewlens.plans import nightly, reports
+from reviewlens.plans import nightly, quarantine, reports
 from reviewlens.sources.files import read_input, table_path
 
 
@@ -77,11 +77,28 @@ def test_distinct_estimates_within_bounds(spark, data_root, scale):
     by_lang = approx.approx_unique_reviewers_by_language(reviews).collect()
     assert sum(r.reviews for r in by_lang if r.scope == "language") == reviews.count()
     assert [r.reviews for r in by_lang if r.scope == "all"] == [reviews.count()]
+    exact = {r.language: r.n for r in reviews.groupBy("language").agg(F.count_distinct("author_steamid").alias("n")).collect()}
+    everyone = reviews.select("author_steamid").distinct().count()
+    for r in by_lang:
+        n = exact[r.language] if r.scope == "language" else everyone
+        assert abs(r.unique_reviewers - n) <= (0.05 * n if n > 100 else 0)
+
+
+def test_daily_estimates_match_the_exact_summary(spark, data_root):
+    folder = folder_of(data_root, "sf0.01")
+    exact = {r.review_date: r for r in jobs.daily_review_summary(spark, folder).collect()}
+    rows = jobs.approx_daily_unique_reviewers(spark, folder).collect()
+    assert [r.review_date for r in rows] == sorted(exact)
+    for r in rows:
+        e = exact[r.review_date]
+        assert r[:4] == e[:4] and r.negative_reviews == e.negative_reviews
+        for n, true in ((r.unique_games, e.unique_games), (r.unique_reviewers, e.unique_reviewers)):
+            assert abs(n - true) <= (0.15 * true if true > 100 else 0)
 
 
 def test_sketched_counts_on_a_large_group(spark):
     df = spark.range(0, 200000).select(F.lit(1).alias("g"), (F.col("id") % 50000).alias("who"))
-    row = approx.hybrid_distinct(df, ["g"], {"n": "who"}).collect()[0]
+    row = df.groupBy("g").agg(approx.estimated_distinct("who").alias("n")).collect()[0]
     assert abs(row.n - 50000) <= 0.05 * 50000
 
 
@@ -131,3 +148,52 @@ def test_compact_keywords_let_every_word_tied_at_the_cut_compete(spark):
     reviews = spark.createDataFrame([(t,) for t in texts], "review_text string")
     got = [(r.word, r["count"]) for r in keywords.approx_top_keywords(reviews, k=5).collect()]
     assert got == [("hello", 3)] + [(w, 1) for w in sorted(vocabulary)[:4]]
+
+
+def test_rejected_rows_are_kept_unchanged_and_complete(spark, data_root):
+    folder = folder_of(data_root, "sf0.001")
+    for name, reject, clean in (
+        ("reviews", quarantine.rejected_reviews, cleaning.clean_reviews),
+        ("applications", quarantine.rejected_apps, cleaning.clean_apps),
+    ):
+        raw = read_input(spark, folder, name).repartition(5)
+        rejected = reject(raw)
+        assert rejected.count() == raw.count() - clean(raw).count()
+        assert rejected.drop("reason").exceptAll(raw).isEmpty()
+        kept = raw.exceptAll(rejected.drop("reason"))
+        assert sorted(map(str, clean(kept).collect())) == sorted(map(str, clean(raw).collect()))
+
+
+def test_daily_trend_takes_open_ends_and_splits(spark, data_root):
+    folder = folder_of(data_root, "sf0.001")
+    whole = jobs.daily_review_summary(spark, folder).collect()
+    before = jobs.daily_trend_between(spark, folder, None, "2021-06-30").collect()
+    after = jobs.daily_trend_between(spark, folder, "2021-07-01", None).collect()
+    assert before + after == whole
+    assert jobs.daily_trend_between(spark, folder, "2021-02-01", "2021-01-01").collect() == []
+    assert jobs.daily_trend_between(spark, folder, None, None).collect() == jobs.recent_daily_trend(spark, folder).collect()
+
+
+def test_served_games_take_slicers_as_text(spark, data_root):
+    # as the command line passes them
+    folder = folder_of(data_root, "sf0.01")
+    rows = jobs.served_games(spark, folder, genre="Action", min_price="1", max_price="20", year="2020").collect()
+    every = jobs.served_games(spark, folder).collect()
+    wanted = [r for r in every if r.genre == "Action" and 1 <= r.price <= 20 and r.release_year == 2020]
+    assert wanted and sorted(r.appid for r in rows) == sorted(r.appid for r in wanted)
+
+
+@pytest.mark.parametrize("votes", [["true"], ["false"], []])
+def test_sentiment_takes_one_sided_or_missing_votes(spark, votes):
+    from reviewlens.operators.sentiment import review_sentiment
+    from reviewlens.schemas import CLEANED_REVIEWS_SCHEMA
+
+    # reviews made up for the test; ids divisible by 10 are held out
+    rows = [(i, v, f"made up text {i}") for v in votes for i in range(1, 20)] + [(20, "true", "made up text")]
+    frame = spark.createDataFrame(rows, "recommendationid bigint, vote string, review_text string")
+    reviews = frame.withColumn("is_positive", F.col("vote") == "true")
+    for f in CLEANED_REVIEWS_SCHEMA.fields:
+        if f.name not in reviews.columns:
+            reviews = reviews.withColumn(f.name, F.lit(None).cast(f.dataType))
+    scored = review_sentiment(reviews.select(*CLEANED_REVIEWS_SCHEMA.fieldNames())).collect()
+    assert scored and all(0 <= r.probability <= 1 for r in scored)
