@@ -240,6 +240,7 @@ def test_preferences_equal_their_statement(spark):
     # Invented chat turns.
     turns = [(p, t, "assistant" if t % 2 else "user", f"turn {t} of {p}") for p in range(6) for t in range(4)]
     other = [(p, t, r, x + "!" * (t > p)) for p, t, r, x in turns if (p, t) != (5, 3)]
+    turns.append((4, 2, "system", "another of the same turn"))
     columns = ["pair_id", "turn", "role", "text"]
     con = duckdb.connect()
     con.register("chosen", pd.DataFrame(turns, columns=columns))
@@ -252,6 +253,18 @@ def test_preferences_equal_their_statement(spark):
     assert sorted((r["pair_id"], r["part"]) for r in preferences.format_preferences(strange, strange.where("pair_id = 1")).collect()) == [(1, "prompt"), (2, "chosen")]
 
 
+def test_messages_that_share_a_turn_are_all_rendered(spark):
+    # Invented chat turns: two messages share turn 0, two have no turn, and one row is repeated.
+    said = [(1, 0, "user", "hello"), (1, 0, "system", "be kind"), (1, 1, "assistant", "hi"), (1, 1, "user", "well?"), (1, 1, "user", "well?"), (2, None, "user", "a"), (2, None, "user", "b")]
+    other = [(p, t, r, "no" if x == "hi" else x) for p, t, r, x in said]
+    chosen, rejected = (spark.createDataFrame(x, "pair_id long, turn long, role string, text string") for x in (said, other))
+    found = sorted((r["pair_id"], r["turn"], r["message"], r["part"], r["rendered"].split("\n")[1][: -len("<|end|>")]) for r in preferences.format_preferences(chosen, rejected).collect())
+    assert found == [
+        (1, 0, 0, "prompt", "be kind"), (1, 0, 1, "prompt", "hello"), (1, 1, 0, "prompt", "well?"), (1, 1, 1, "chosen", "hi"), (1, 1, 1, "rejected", "no"),
+        (2, -1, 0, "prompt", "a"), (2, -1, 1, "prompt", "b"),
+    ]
+
+
 def test_page_text_with_and_without_an_article(spark):
     # Invented pages of two hosts: one marks its article, the other has nothing but divs.
     body = lambda i: f"<h1>Title &amp; {i}</h1><p>First   words<br>of {i}<p>Second <b>part</b> {i}</p>"
