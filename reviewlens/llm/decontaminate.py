@@ -26,8 +26,12 @@ from reviewlens.llm.arrays import runs
 Q = 8
 #: Edits allowed, as a share of a passage's characters.
 EDITS = 0.08
-#: Longer items are searched for in overlapping passages of this length, so that parts are found.
+#: Longer items are searched for in overlapping passages of this length, edits included.
 PASSAGE = 160
+#: Every verbatim quote of so many characters is found, wherever in an item it starts: one of the
+#: item's parts of ``PART`` characters lies in it as a whole.
+SHORTEST_QUOTE = 80
+PART = 50
 #: Shorter items say too little: they turn up in clean texts by chance.
 LEAST_CHARS = 40
 #: Characters of passages that tasks hold at once.
@@ -57,6 +61,12 @@ def qgrams(points: np.ndarray) -> np.ndarray:
     return h
 
 
+def windows(length: int, width: int, step: int) -> list[int]:
+    """Where windows over ``length`` characters start, at most ``step`` apart and the last one at the end."""
+    last = length - width
+    return [0] if last <= 0 else sorted({*range(0, last, step), last})
+
+
 class Passages:
     """Passages of benchmark items, found by their q-grams."""
 
@@ -64,10 +74,12 @@ class Passages:
         self.items, self.points = [], []
         for item, text in items:
             points = _code_points(text)
-            last = len(points) - PASSAGE
-            for at in [0] if last <= 0 else sorted({*range(0, last, PASSAGE // 2), last}):
+            places = [(at, PASSAGE) for at in windows(len(points), PASSAGE, PASSAGE // 2)]
+            if len(points) >= SHORTEST_QUOTE:
+                places += [(at, PART) for at in windows(len(points), PART, SHORTEST_QUOTE - PART + 1)]
+            for at, width in places:
                 self.items.append(item)
-                self.points.append(points[at : at + PASSAGE])
+                self.points.append(points[at : at + width])
         lengths = np.array([len(p) for p in self.points])
         self.budgets = (lengths * EDITS).astype(np.int64)
         self.bounds = lengths + 1 - Q - self.budgets * Q
@@ -193,9 +205,10 @@ def _matches(known: Passages, texts: pa.Array) -> Iterator[tuple[int, int, int,
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each document and benchmark item that it holds, whole or in part.
 
-    ``edits``, ``start`` and ``length`` describe the closest match, in characters of the text in
-    lower case with single spaces. Items (or passages of 160 characters of longer ones) count as
-    held with edits of up to 8% of their length. Items under 40 characters, null items and null
+    ``edits``, ``start`` and ``length`` describe the closest match of the longest passage found, in
+    characters of the text in lower case with single spaces. Items (or passages of 160 characters of
+    longer ones) count as held with edits of up to 8% of their length, and so do parts of 50
+    characters; every verbatim quote of 80 characters holds such a part. Items under 40 characters, null items and null
     texts match nothing. Each row of ``docs`` counts for itself; repeated items count once.
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -206,14 +219,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             known = shared.value
             for batch in batches:
-                best: dict[tuple[int, int | None], tuple[int, int, int]] = {}
+                best: dict[tuple[int, int | None], tuple[int, int, int, int]] = {}
                 for row, p, *match in _matches(known, batch.column(1)):
-                    key = row, known.items[p]
-                    best[key] = min(best.get(key, tuple(match)), tuple(match))
+                    key, found = (row, known.items[p]), (-len(known.points[p]), *match)
+                    best[key] = min(best.get(key, found), found)
                 if best:
                     rows, items = zip(*best, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(rows)), pa.array(items, pa.int64()), *(pa.array(x, pa.int64()) for x in zip(*best.values(), strict=True))],
+                        [batch.column(0).take(pa.array(rows)), pa.array(items, pa.int64()), *(pa.array(x, pa.int64()) for x in list(zip(*best.values(), strict=True))[1:])],
                         [field.split()[0] for field in LEAKS.split(", ")],
                     )
 

@@ -204,6 +204,20 @@ def test_leaks_are_found_with_edits(spark, rows, odd, empty):
     assert decontaminate.drop_leaks(empty, benchmark).count() == 0
 
 
+def test_short_quotes_are_found_from_every_start(spark, rows):
+    # Made-up items, one of them short, and every verbatim quote of the shortest length that counts.
+    rng = random.Random(5)
+    items = [" ".join("".join(rng.choice("klmnopqrstu") for _ in range(6)) for _ in range(n)) for n in (17, 56)]
+    size, prose = decontaminate.SHORTEST_QUOTE, [t for _, t, *_ in rows[:60]]
+    quotes = [(i, item[at : at + size]) for i, item in enumerate(items) for at in range(len(item) - size + 1)]
+    given = [(k, f"{prose[k % 60]} {quote} {prose[(k + 20) % 60]}") for k, (_, quote) in enumerate(quotes)]
+    given += [(1000 + k, t) for k, t in enumerate(prose)]
+    texts = spark.createDataFrame(given, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(texts, benchmark).collect()}
+    assert found == {(k, i) for k, (i, _) in enumerate(quotes)}
+
+
 def test_scores_follow_the_counts(docs, odd, empty, rows):
     from pyspark.sql import functions as F
 
