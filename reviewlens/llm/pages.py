@@ -7,10 +7,10 @@ that no host's pages have to be brought together. A class is valid if its tokens
 in the same order each time, and is nested into the gap of another class that holds all of it. The
 outermost class is the page's frame; what it leaves open are the slots.
 
-The article is what ``article`` or ``main`` elements hold, or else the slot with the most text
-outside links, with what else its container holds. Menus, forms, notices, comments and the like are left out wherever they stand.
-Text that the template repeats on every page is taken out of such a slot, but never out of an
-``article`` or ``main`` element, whose pages may well begin alike.
+The article is the slot with the most text outside links, with what else its container holds. Where
+there are ``article`` or ``main`` elements, it is all of their slots that are not mostly links. Menus,
+forms, notices, comments and the like are left out wherever they stand, and so is text that the
+template repeats on every page. Hosts without a template go by their elements alone.
 """
 
 from __future__ import annotations
@@ -190,6 +190,29 @@ def frame(classes: dict[int, int], example: list[int]) -> list[int]:
     return names if len(set(names)) == len(names) else []
 
 
+def article(page: Page, blocks: list[tuple], places: list[int], marked: bool) -> list[tuple]:
+    """The blocks in the article's slots; the frame's tokens stand at ``places``.
+
+    ``marked`` says that an element marks all of ``blocks`` as the article's.
+    """
+    prose: Counter[int] = Counter()
+    links: Counter[int] = Counter()
+    slots = np.searchsorted(places, [b[3] for b in blocks]).tolist()
+    for slot, (words, linked, *_) in zip(slots, blocks, strict=True):
+        prose[slot] += max(sum(map(len, words)) - linked, 0)
+        links[slot] += linked
+    best = max(prose, key=prose.get, default=None)
+    chosen = {best} | {s for s, b in zip(slots, blocks, strict=True) if b[2] is not None and b[2].tag == "h1"}
+    if marked:
+        chosen |= {s for s in prose if prose[s] >= links[s]}
+        return [b for s, b in zip(slots, blocks, strict=True) if s in chosen]
+    longest = max((b for s, b in zip(slots, blocks, strict=True) if s == best), key=lambda b: len(b[0]), default=None)
+    around = longest and longest[2] and longest[2].inside
+    if around is not None and around.tag in ("html", "body"):
+        around = None  # no element of its own holds the article
+    return [b for s, b in zip(slots, blocks, strict=True) if s in chosen or (around and page.within(b[2], around))]
+
+
 def main_text(html: str | None, outline: list[int] = (), fixed: frozenset[int] = frozenset()) -> str:
     """The article of a page, one block to a line; ``outline`` is its host's frame, ``fixed`` the template's texts."""
     if not html:
@@ -197,27 +220,15 @@ def main_text(html: str | None, outline: list[int] = (), fixed: frozenset[int] =
     page = Page(html)
     kept = [b for b in page.blocks if not page.left_out(b[2])]
     inside = [b for b in kept if b[2] is not None and b[2].main]
-    if inside:
-        kept = inside
-    elif outline:
-        names = set(outline)
-        places = [at for at, name in enumerate(page.tokens) if name in names]
-        if [page.tokens[at] for at in places] == list(outline):  # else the page is not of this template
-            prose: Counter[int] = Counter()
-            slots = np.searchsorted(places, [b[3] for b in kept]).tolist()
-            for slot, (words, linked, *_) in zip(slots, kept, strict=True):
-                prose[slot] += max(sum(map(len, words)) - linked, 0)
-            headed = {s for s, b in zip(slots, kept, strict=True) if b[2] is not None and b[2].tag == "h1"}
-            best = max(prose, key=prose.get, default=None)
-            longest = max((b for s, b in zip(slots, kept, strict=True) if s == best), key=lambda b: len(b[0]), default=None)
-            around = longest and longest[2] and longest[2].inside
-            if around is not None and around.tag in ("html", "body"):
-                around = None  # no element of its own holds the article
-            kept = [b for s, b in zip(slots, kept, strict=True) if s == best or s in headed or (around and page.within(b[2], around))]
-            # Pages that are copies of each other have all of their text in common: then none of it is the template's.
-            own = [b for b in kept if b[4] not in fixed]
-            if sum(len(b[0]) for b in own) > sum(len(b[0]) for b in kept) / 2:
-                kept = own
+    kept = inside or kept
+    names = set(outline)
+    places = [at for at, name in enumerate(page.tokens) if name in names]
+    if outline and [page.tokens[at] for at in places] == list(outline):  # else the page is not of this template
+        kept = article(page, kept, places, bool(inside))
+    # Pages that are copies of each other have all of their text in common: then none of it is the template's.
+    own = [b for b in kept if b[4] not in fixed]
+    if sum(len(b[0]) for b in own) > sum(len(b[0]) for b in kept) / 2:
+        kept = own
     return "\n".join(" ".join(b[0]) for b in kept)
 
 

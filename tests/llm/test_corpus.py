@@ -294,5 +294,15 @@ def test_page_text_with_and_without_an_article(spark):
     assert pages.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_template_text_inside_an_article_is_left_out(spark):
+    # Invented pages: the host puts a line of its own and a list of links into each article.
+    page = lambda i: (
+        f"<body><article><h1>Title {i}</h1><div class=x1>Read by many people every day</div><div class=x2><p>Text {i} of a good many words {i * 7}</p><p>and more {i}</p></div>"
+        f"<div class=x3><a href=x>Another story {i * 3}</a></div></article></body>")
+    given = [(i, f"https://a.example/{i}", page(i)) for i in range(12)]
+    found = pages.extract(spark.createDataFrame(given, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Title {i}\nText {i} of a good many words {i * 7}\nand more {i}" for i in range(12)}
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.exists(tokens.default_file())
