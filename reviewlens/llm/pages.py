@@ -5,7 +5,8 @@ Pages of one host come from one template, so its tags stand in all of them equal
 host's pages form a class; vectors are compared by a fingerprint that is added up page by page, so
 that no host's pages have to be brought together. A class is valid if its tokens follow each other
 in the same order each time, and is nested into the gap of another class that holds all of it. The
-outermost class is the page's frame; what it leaves open are the slots.
+outermost class, with the nested ones that lay out a part of the page, is the page's frame; what it
+leaves open are the slots. Frames are found on each page, as a host may have several kinds of pages.
 
 The article is the slot with the most text outside links, with what else its container holds. Where
 there are ``article`` or ``main`` elements, it is all of their slots that are not mostly links. Menus,
@@ -15,6 +16,7 @@ template repeats on every page. Hosts without a template go by their elements al
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -28,10 +30,11 @@ from pyspark.sql import functions as F
 from reviewlens.llm.files import saver
 from reviewlens.sources.workspace import run_dir
 
-#: Pages that a host needs before they can show a template, and the share of them that a token needs.
+#: Pages that a class needs, and the tags that one needs if fewer than ``SUPPORT`` of its host's pages have it.
 LEAST_PAGES = 3
+LEAST_TAGS = 4
 SUPPORT = 0.9
-#: From this many pages on, text that all of them have counts as the template's.
+#: From this many pages on, text that all of them (or all of one kind) have counts as the template's.
 PAGES_FOR_TEXT = 10
 
 #: Elements that hold no article text.
@@ -45,6 +48,8 @@ LEFT_OUT_NAMES = frozenset(
     "replies respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 MAIN = frozenset(["article", "main"])
+#: Elements that lay out a page; two of them make a nested class a part of the frame.
+LAYOUT = frozenset("article aside div footer header main nav section td".split())
 #: Elements that end a block of text and begin another.
 BLOCKS = frozenset(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
@@ -81,6 +86,7 @@ class Page(HTMLParser):
         self.open: list[_Element] = []
         self.holders: set[int] = set()  # elements around an article
         self.tokens: list[int] = []
+        self.layout: set[int] = set()  # tokens of elements that lay out the page
         self.blocks: list[tuple[list[str], int, _Element | None, int, int]] = []
         self.text: list[str] = []
         self.linked = self.links = 0
@@ -129,6 +135,8 @@ class Page(HTMLParser):
         self.open.append(element)
         self.links += tag == "a"
         self.tokens.append(token(path))
+        if tag in LAYOUT:
+            self.layout.add(self.tokens[-1])
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -160,34 +168,39 @@ class Page(HTMLParser):
         return False
 
 
-def frame(classes: dict[int, int], example: list[int]) -> list[int]:
-    """The tokens of the outermost class, in order.
+def frame(classes: dict[int, int], page: Page) -> list[int]:
+    """Where the tokens of the page's frame stand, in order.
 
-    ``classes`` maps tokens to the fingerprint of their occurrence vectors, ``example`` is a page
-    of the host. A class is valid there if its tokens come round in the same order each time; one
-    is nested in another if a single gap between the other's tokens holds all of it.
+    ``classes`` maps tokens to the fingerprint of their occurrence vectors. A class is valid on the
+    page if its tokens come round in the same order each time; one is nested in another if a single
+    gap between the other's tokens holds all of it.
     """
-    found: dict[int, list[tuple[int, int]]] = {}
-    for at, name in enumerate(example):
+    found: dict[int, list[int]] = {}
+    for at, name in enumerate(page.tokens):
         if name in classes:
-            found.setdefault(classes[name], []).append((at, name))
-    valid = {}
+            found.setdefault(classes[name], []).append(at)
+    valid, once = {}, set()
     for key, places in found.items():
-        distinct = len({name for _, name in places})
-        names = [name for _, name in places]
+        names = [page.tokens[at] for at in places]
+        distinct = len(set(names))
         if len(names) % distinct == 0 and names == names[:distinct] * (len(names) // distinct):
-            valid[key] = [at for at, _ in places]
-    nested = set()
-    for key, places in valid.items():
-        for other, around in valid.items():
-            gaps = np.searchsorted(around, [places[0], places[-1]])
-            if other != key and gaps[0] == gaps[1] and 0 < gaps[0] < len(around):
-                nested.add(key)
-                break
-    outer = [key for key in valid if key not in nested]
+            valid[key] = places
+            if len(names) == distinct:
+                once.add(key)
+
+    def nested(places: list[int], around: list[int]) -> bool:
+        gap = bisect_left(around, places[0])
+        return 0 < gap < len(around) and places[-1] < around[gap]
+
+    outer = [key for key, places in valid.items() if not any(nested(places, around) for around in valid.values())]
     best = max(outer, key=lambda key: len(valid[key]), default=None)
-    names = [example[at] for at in valid.get(best, [])]
-    return names if len(set(names)) == len(names) else []
+    if best not in once:
+        return []
+    out = valid[best]
+    for key in sorted(once - {best}, key=lambda key: (-len(valid[key]), valid[key])):
+        if sum(page.tokens[at] in page.layout for at in valid[key]) >= 2 and nested(valid[key], out):
+            out = sorted(out + valid[key])
+    return out
 
 
 def article(page: Page, blocks: list[tuple], places: list[int], marked: bool) -> list[tuple]:
@@ -213,17 +226,16 @@ def article(page: Page, blocks: list[tuple], places: list[int], marked: bool) ->
     return [b for s, b in zip(slots, blocks, strict=True) if s in chosen or (around and page.within(b[2], around))]
 
 
-def main_text(html: str | None, outline: list[int] = (), fixed: frozenset[int] = frozenset()) -> str:
-    """The article of a page, one block to a line; ``outline`` is its host's frame, ``fixed`` the template's texts."""
+def main_text(html: str | None, classes: dict[int, int], fixed: set[int]) -> str:
+    """The article of a page, one block to a line; ``classes`` are its host's (see ``frame``), ``fixed`` the template's texts."""
     if not html:
         return ""
     page = Page(html)
     kept = [b for b in page.blocks if not page.left_out(b[2])]
     inside = [b for b in kept if b[2] is not None and b[2].main]
     kept = inside or kept
-    names = set(outline)
-    places = [at for at, name in enumerate(page.tokens) if name in names]
-    if outline and [page.tokens[at] for at in places] == list(outline):  # else the page is not of this template
+    places = frame(classes, page)
+    if places:
         kept = article(page, kept, places, bool(inside))
     # Pages that are copies of each other have all of their text in common: then none of it is the template's.
     own = [b for b in kept if b[4] not in fixed]
@@ -233,12 +245,11 @@ def main_text(html: str | None, outline: list[int] = (), fixed: frozenset[int] =
 
 
 def templates(pages: DataFrame, save) -> DataFrame:
-    """Per host with enough pages: its frame and the texts that belong to the template."""
+    """Per host with enough pages: its classes, each with its vector, its tags and the texts that belong to the template."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple[str, int], list[int]] = {}
-            example: dict[str, tuple[int, list[int]]] = {}
             for host, url, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 page, key = Page(html), token(url or "") + token(html)
                 texts = {b[4] for b in page.blocks}
@@ -246,40 +257,24 @@ def templates(pages: DataFrame, save) -> DataFrame:
                     entry = found.setdefault((host, name), [0, 0, int(name in texts)])
                     entry[0] += 1
                     entry[1] ^= xxhash.xxh64_intdigest(f"{key} {n}")
-                example[host] = max(example.get(host, (key, page.tokens)), (key, page.tokens))
             if found:
                 hosts, names = zip(*found, strict=True)
                 n, vectors, texts = (np.array(x, np.uint64) for x in zip(*found.values(), strict=True))
-                first = {host: k for k, host in reversed(list(enumerate(hosts)))}
-                shown = [example[h] if first[h] == k else (None, None) for k, h in enumerate(hosts)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hosts), pa.array(names, pa.int64()), pa.array(n.astype(np.int64)), pa.array(vectors.view(np.int64)), pa.array(texts.astype(bool)),
-                        pa.array([None if x[0] is None else max(min(x[0], 2**63 - 1), -(2**63)) for x in shown], pa.int64()),
-                        pa.array([x[1] for x in shown], pa.list_(pa.int64())),
-                    ],
-                    ["host", "token", "pages", "vector", "is_text", "key", "example"],
+                    [pa.array(hosts), pa.array(names, pa.int64()), pa.array(n.astype(np.int64)), pa.array(vectors.view(np.int64)), pa.array(texts.astype(bool))],
+                    ["host", "token", "pages", "vector", "is_text"],
                 )
 
     counts = save(pages.select("host", "url", "html").where("html IS NOT NULL AND host IS NOT NULL").mapInArrow(
-        count, "host string, token long, pages long, vector long, is_text boolean, key long, example array<long>"), "counts")
+        count, "host string, token long, pages long, vector long, is_text boolean"), "counts")
     tokens = counts.groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.bool_or("is_text").alias("is_text")).where(F.col("pages") >= LEAST_PAGES)
     sizes = tokens.where("token = 0").select("host", F.col("pages").alias("all"))
-    # At most 1 / SUPPORT times as many tokens as a page of the host has on average.
-    common = tokens.where("token <> 0").join(sizes, "host").where(F.col("pages") >= SUPPORT * F.col("all"))
-    classes = common.groupBy("host").agg(F.collect_list(F.struct("token", "vector", "is_text", (F.col("all") >= PAGES_FOR_TEXT).alias("settled"))).alias("tokens"))
-    examples = counts.where("key IS NOT NULL").groupBy("host").agg(F.max_by("example", "key").alias("example"))
-
-    def nest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for host, tokens, example in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tags = {t["token"]: t["vector"] for t in tokens if not t["is_text"]}
-                rows.append({"host": host, "frame": frame(tags, example), "fixed": [t["token"] for t in tokens if t["is_text"] and t["settled"]]})
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("frame", pa.list_(pa.int64())), ("fixed", pa.list_(pa.int64()))]))
-
-    return classes.join(examples, "host").select("host", "tokens", "example").mapInArrow(nest, "host string, frame array<long>, fixed array<long>")
+    classes = tokens.where("token <> 0").groupBy("host", "vector").agg(
+        F.max("pages").alias("pages"), F.collect_list(F.when(~F.col("is_text"), F.col("token"))).alias("tags"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
+    # Texts that come and go without any tags are the pages' own, however many repeat them.
+    shown = classes.join(sizes, "host").where((F.size("tags") >= LEAST_TAGS) | (F.col("pages") >= SUPPORT * F.col("all")))
+    texts = F.when(F.col("pages") >= PAGES_FOR_TEXT, F.col("texts")).otherwise(F.array().cast("array<long>"))
+    return shown.groupBy("host").agg(F.collect_list(F.struct("vector", "tags", texts.alias("texts"))).alias("classes"))
 
 
 def extract(pages: DataFrame, folder: str | None = None) -> DataFrame:
@@ -298,12 +293,18 @@ def extract(pages: DataFrame, folder: str | None = None) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html, outline or (), frozenset(fixed or ())) for html, outline, fixed in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True)]
+            known: dict[str | None, tuple[dict[int, int], set[int]]] = {}
+            texts = []
+            for k, (html, host) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
+                if host not in known:
+                    classes = batch.column(4)[k].as_py() or []
+                    known[host] = {name: c["vector"] for c in classes for name in c["tags"]}, {name for c in classes for name in c["texts"]}
+                texts.append(main_text(html, *known[host]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     joined = hosted.join(save(templates(hosted, save), "templates"), "host", "left")
-    return joined.select("page_id", "url", "html", "frame", "fixed").mapInArrow(read, "page_id long, url string, text string, n_chars long")
+    return joined.select("page_id", "url", "html", "host", "classes").mapInArrow(read, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

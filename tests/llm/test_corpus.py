@@ -304,5 +304,18 @@ def test_template_text_inside_an_article_is_left_out(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Title {i}\nText {i} of a good many words {i * 7}\nand more {i}" for i in range(12)}
 
 
+def test_each_kind_of_page_has_its_own_frame(spark):
+    # Invented pages of one host: posts, products and a few events, each kind with side texts of its own.
+    def page(i):
+        kind = "event" if i % 20 == 0 else "post" if i % 5 < 3 else "product"
+        return (
+            f"<html><body><div class={kind}-x1><div>Offer {i * 3} of today</div></div><div class={kind}-x2><h1>Title {i}</h1><p>Text {i} of a good many words {i * 7}</p><p>and more {i}</p></div>"
+            f"<div class={kind}-x3><div>Seen {i * 11} times</div></div></body></html>")
+
+    given = [(i, f"https://a.example/{i}", page(i)) for i in range(80)]
+    found = pages.extract(spark.createDataFrame(given, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Title {i}\nText {i} of a good many words {i * 7}\nand more {i}" for i in range(80)}
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.exists(tokens.default_file())
