@@ -4,12 +4,13 @@ All languages share one table of bit masks, one bit per language, so a look-up o
 returns every language that has it at once. A text's language is the one that has most of its
 n-grams, after taking off what the filter's false positives add for each language.
 
-The table has a fixed size, however large the corpus is; a fuller one only has more false
-positives, and their rate is known from how many bits are set.
+The table grows with the distinct n-grams of the corpus, so that false positives stay rare; their
+rate is known from how many bits are set.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 from reviewlens.llm.arrays import IS_SPACE, LOWER, Run, mix, runs
 from reviewlens.sources.workspace import stored
 
-#: Masks in the table, and how many of them an n-gram sets and reads.
+#: Masks in the smallest table, and how many of them an n-gram sets and reads.
 SLOTS = 1 << 20
 HASHES = 3
+#: False positives of a language, at most, as a share of the n-grams that it doesn't have.
+FALSE_RATE = 0.05
 #: An n-gram belongs to a language whose rate of it is at least this share of the highest rate.
 LEAST_SHARE = 0.2
 UNDETERMINED = "und"
@@ -52,6 +55,12 @@ def slots(found: np.ndarray, size: int) -> list[np.ndarray]:
     return [(mix(found.astype(np.uint64) + np.uint64(k << 32)) & np.uint64(size - 1)).astype(np.int64) for k in range(1, HASHES + 1)]
 
 
+def table_size(distinct: int) -> int:
+    """Masks, a power of two, that keep ``FALSE_RATE`` with so many distinct n-grams in a language."""
+    needed = -HASHES * distinct / math.log1p(-(FALSE_RATE ** (1 / HASHES)))
+    return max(SLOTS, 1 << math.ceil(math.log2(max(needed, 1))))
+
+
 @dataclass
 class Filters:
     """``table[slot, i // 64]`` has bit ``i % 64`` set where language ``i`` may have an n-gram."""
@@ -74,12 +83,12 @@ class Filters:
         return out
 
 
-def learn(docs: DataFrame, size: int = SLOTS) -> Filters:
+def learn(docs: DataFrame, size: int | None = None) -> Filters:
     """Filters from all rows of ``docs`` (text, lang) that have a language.
 
     N-grams are counted per language over the whole corpus. Texts quote other languages, so an
     n-gram enters the filter only of languages that use it often, compared with the one that uses
-    it most.
+    it most. The table has ``size`` masks, a power of two, by default as many as ``FALSE_RATE`` needs.
     """
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), F.col("text").cast("string"))
 
@@ -100,8 +109,9 @@ def learn(docs: DataFrame, size: int = SLOTS) -> Filters:
             )
 
     counts = stored(labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").collect()
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).orderBy(F.desc("total"), "lang").collect()
     languages = [r["lang"] for r in totals]
+    size = size or table_size(max((r["distinct"] for r in totals), default=0))
     codes = {r["lang"]: (i, r["total"]) for i, r in enumerate(totals)}
     if not languages:
         return Filters([], np.zeros((size, 1), np.uint64))

@@ -168,6 +168,14 @@ def test_languages_of_held_out_texts(spark, empty, odd):
     assert {r["lang_pred"] for r in language.identify(odd, language.learn(empty)).collect()} == {"und"}
 
 
+def test_language_filter_grows_with_its_ngrams(spark):
+    # Made-up text of random characters, nearly each of its n-grams another one.
+    rng = random.Random(6)
+    texts = [("".join(map(chr, rng.choices(range(33, 127), k=50_000))), "xx") for _ in range(8)]
+    filters = language.learn(spark.createDataFrame(texts, "text string, lang string"))
+    assert 0 < filters.false_rates.max() <= language.FALSE_RATE
+
+
 def test_similarity_join_finds_every_link(docs, odd, empty, rows):
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set() for i, t, *_ in rows for w in [WORD.findall(t or "")]}
     linked = {i: {j for j in sets if j != i and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) > 0} for i in sets}
