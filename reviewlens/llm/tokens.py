@@ -3,7 +3,8 @@
 The tokenizer's split pattern treats words independently, so a text's ids are the ids of its
 pieces in order. Pieces are cut only where the pattern always cuts (before a space that a
 visible character follows, around a lone line feed, between a Latin letter and punctuation),
-looked up in a cache, and given to the library when they are new.
+looked up in a cache, and given to the library when they are new. A special token's string is a
+piece of its own and gets that token's id, as in the library's plain ``encode`` call.
 """
 
 from __future__ import annotations
@@ -29,20 +30,26 @@ _LETTER = np.isin(_BYTES, [*range(65, 91), *range(97, 123)])
 _PUNCTUATION = np.isin(_BYTES, np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8))
 
 
+def _drops_white_space(kind: dict) -> bool:
+    """Whether a split pattern picks out the words and nothing between them counts."""
+    first = (kind.get("pretokenizers") or [{}])[0]
+    return first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert", False)
+
+
 class Encoder:
     """``ids(run)`` gives the token ids of a run of texts and how many each text has."""
 
     def __init__(self, file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         with open(file, encoding="utf-8") as f:
             spec = json.load(f)
+        self.special = [token["content"].encode() for token in spec["added_tokens"]]
         kind = spec["pre_tokenizer"] or {}
         self.by_word = (
             spec["normalizer"] is None and kind.get("type") == "ByteLevel"
             and kind.get("use_regex", True) and not kind.get("add_prefix_space", True)
-        )
+        ) or _drops_white_space(kind)
         self._forget()
 
     def _forget(self) -> None:
@@ -72,15 +79,34 @@ class Encoder:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return at, self.hashes[at] == hashes
 
+    def _special_places(self, run: Run) -> list[tuple[int, int]]:
+        """Where special tokens' strings begin and end, each within one text."""
+        raw, found = run.data.tobytes(), []
+        for token in self.special:
+            at = raw.find(token)
+            while at >= 0:
+                to = at + len(token)
+                if np.searchsorted(run.offsets, at, "right") == np.searchsorted(run.offsets, to, "left"):
+                    found.append((at, to))
+                at = raw.find(token, to)
+        return found
+
     def ids(self, run: Run) -> tuple[np.ndarray, np.ndarray]:
         data, n = run.data, len(run.data)
         cut = np.zeros(n + 1, bool)
         cut[run.offsets] = True
         if self.by_word and n > 1:
-            cut[:-2] |= (data[:-1] == 0x20) & ~_MAYBE_SPACE[data[1:]]
-            cut[1:-1] |= _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
-            lone = np.flatnonzero((data[1:-1] == 0x0A) & _VISIBLE[data[:-2]] & ~_MAYBE_SPACE[data[2:]]) + 1
+            special = self._special_places(run)
+            seen = data.copy() if special else data
+            for at, to in special:
+                seen[at:to] = 0x20
+            cut[:-2] |= (seen[:-1] == 0x20) & ~_MAYBE_SPACE[seen[1:]]
+            cut[1:-1] |= _LETTER[seen[:-1]] & _PUNCTUATION[seen[1:]]
+            lone = np.flatnonzero((seen[1:-1] == 0x0A) & _VISIBLE[seen[:-2]] & ~_MAYBE_SPACE[seen[2:]]) + 1
             cut[lone] = cut[lone + 1] = True
+            for at, to in special:
+                cut[at + 1 : to] = False
+                cut[at] = cut[to] = True
         borders = np.flatnonzero(cut)
         if len(borders) < 2:
             return np.empty(0, np.uint32), np.zeros(len(run), np.int64)
@@ -110,6 +136,6 @@ def encoder(file: str) -> Encoder:
     return Encoder(file)
 
 
-def default_file() -> str:
-    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names, by default the byte-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
