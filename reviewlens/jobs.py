@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import approx, catalogue, cleaning, dashboard, keywords, market, market_research, review_marts, sentiment
+from reviewlens.operators import approx, catalogue, cleaning, dashboard, keywords, market, market_research, review_marts, sentiment, similar_games
 from reviewlens.plans import nightly, quarantine, reports
 from reviewlens.sources.files import read_input
 from reviewlens.sources.workspace import run_dir, stored
@@ -104,6 +104,15 @@ def enriched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_marts.enriched_reviews(_reviews(spark, data_dir), _apps(spark, data_dir))
 
 
+def games_liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_games.games_liked_together(enriched_reviews(spark, data_dir), _apps(spark, data_dir))
+
+
+def recommend_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = stored(enriched_reviews(spark, data_dir).select("author_steamid", "appid", "is_positive"))
+    return similar_games.recommend_games(enriched, similar_games.games_liked_together(enriched, _apps(spark, data_dir)))
+
+
 def common_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.common_words(_reviews(spark, data_dir))
 
