@@ -98,9 +98,21 @@ def games_analytics(
     match, ``controller_support`` is ``None``. ``limit`` keeps the most-reviewed
     games (ties: smaller appid); ``None`` keeps all.
     """
+    return games_from_stats(game_review_stats(reviews), apps, app_genres, genres, app_categories, limit)
+
+
+def games_from_stats(
+    stats: DataFrame,
+    apps: DataFrame,
+    app_genres: DataFrame | None = None,
+    genres: DataFrame | None = None,
+    app_categories: DataFrame | None = None,
+    limit: int | None = 5000,
+) -> DataFrame:
+    """The same mart from the review statistics per app."""
     primary = primary_genre(app_genres, genres) if app_genres is not None and genres is not None else None
     labels = controller_support_labels(app_categories) if app_categories is not None else None
-    games = attach_controller(attach_review_stats(attach_genre(apps, primary), game_review_stats(reviews)), labels)
+    games = attach_controller(attach_review_stats(attach_genre(apps, primary), stats), labels)
     mart = games.select(
         "appid",
         "name",

@@ -19,6 +19,7 @@ from reviewlens.schemas import DAILY_COLUMNS, GAME_STATS_COLUMNS, TOP_GAMES_COLU
 
 
 def _review_measures() -> list:
+    """Sums that the marts are made of. They can be added up over parts of the reviews."""
     return [
         F.count("recommendationid").alias("total_reviews"),
         F.count_if(F.col("is_positive")).alias("positive_reviews"),
@@ -27,6 +28,14 @@ def _review_measures() -> list:
     ]
 
 
+def measure_changes(removed: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
+    """What the measures of each key gain when ``added`` reviews replace ``removed`` ones."""
+    gains = added.groupBy(*keys).agg(*_review_measures())
+    names = [c for c in gains.columns if c not in keys]
+    losses = removed.groupBy(*keys).agg(*_review_measures()).select(*keys, *((-F.col(c)).alias(c) for c in names))
+    return gains.unionByName(losses).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in names))
+
+
 def daily_review_summary(reviews: DataFrame) -> DataFrame:
     """Per review date: review counts, mean playtime and distinct games and reviewers.
 
@@ -40,6 +49,11 @@ def daily_review_summary(reviews: DataFrame) -> DataFrame:
         F.count_distinct("appid").alias("unique_games"),
         F.count_distinct("author_steamid").alias("unique_reviewers"),
     )
+    return daily_rows(daily)
+
+
+def daily_rows(daily: DataFrame) -> DataFrame:
+    """The daily summary from its measures and distinct counts per date."""
     return (
         daily.select(
             F.date_format("review_date", "yyyy-MM-dd").alias("review_date"),
@@ -57,7 +71,12 @@ def daily_review_summary(reviews: DataFrame) -> DataFrame:
 
 def game_review_stats(reviews: DataFrame) -> DataFrame:
     """Per reviewed app (games or not, known or not): review count, positives, mean playtime."""
-    return reviews.groupBy("appid").agg(*_review_measures()).select(
+    return game_stats_rows(reviews.groupBy("appid").agg(*_review_measures()))
+
+
+def game_stats_rows(measures: DataFrame) -> DataFrame:
+    """The review statistics from their measures per app."""
+    return measures.select(
         "appid",
         "total_reviews",
         "positive_reviews",
@@ -74,6 +93,11 @@ def game_scorecards(reviews: DataFrame, apps: DataFrame) -> DataFrame:
     stats = reviews.groupBy("appid").agg(
         *_review_measures(), F.count_distinct("author_steamid").alias("unique_reviewers")
     )
+    return scorecard_rows(stats, apps)
+
+
+def scorecard_rows(stats: DataFrame, apps: DataFrame) -> DataFrame:
+    """The scorecards from the measures and distinct reviewers per app."""
     return stats.join(
         apps.select("appid", "name", "recommendations_total", "metacritic_score", "mat_final_price"),
         "appid",
@@ -106,61 +130,33 @@ def top_scorecards(scorecards: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
-def global_summary(
-    reviews: DataFrame,
-    apps: DataFrame,
-    as_of: _dt.datetime | str | None = None,
-    reviewer_terms: DataFrame | None = None,
-) -> DataFrame:
+def global_summary(reviews: DataFrame, apps: DataFrame, as_of: _dt.datetime | str | None = None) -> DataFrame:
     """Headline KPIs over the whole data set, in one row.
 
-    Both inputs are stacked into one narrow frame and aggregated once, so no
-    join of one-row results is needed. ``last_updated`` is ``as_of`` (the run
-    time by default) as ``yyyy-MM-dd HH:mm:ss``.
-
-    ``unique_reviewers`` is an exact distinct count of ``author_steamid``
-    unless ``reviewer_terms`` is given: rows of one bigint column ``term``
-    whose sum is that count (a stored count plus the changes of one batch).
-    Then the aggregate needs no shuffle at all.
+    ``last_updated`` is ``as_of`` (the run time by default) as ``yyyy-MM-dd HH:mm:ss``.
     """
-    stamp = _format_as_of(as_of)
-    author = F.lit(None).cast("bigint") if reviewer_terms is not None else F.col("author_steamid")
-    stacked = reviews.select(
-        F.lit("review").alias("__kind"), F.col("is_positive"), author.alias("author_steamid"), F.lit(0).cast("bigint").alias("term")
-    ).unionByName(
-        apps.select(
-            F.lit("game").alias("__kind"),
-            F.lit(None).cast("boolean").alias("is_positive"),
-            F.lit(None).cast("bigint").alias("author_steamid"),
-            F.lit(0).cast("bigint").alias("term"),
-        )
+    totals = reviews.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.count_if(F.col("is_positive")).alias("positive_reviews"),
+        F.count_distinct("author_steamid").alias("unique_reviewers"),
     )
-    if reviewer_terms is None:
-        unique = F.count_distinct("author_steamid")
-    else:
-        stacked = stacked.unionByName(
-            reviewer_terms.select(
-                F.lit("reviewers").alias("__kind"),
-                F.lit(None).cast("boolean").alias("is_positive"),
-                F.lit(None).cast("bigint").alias("author_steamid"),
-                F.col("term").cast("bigint").alias("term"),
-            )
+    return summary_row(totals, apps, as_of)
+
+
+def summary_row(totals: DataFrame, apps: DataFrame, as_of: _dt.datetime | str | None = None) -> DataFrame:
+    """The KPIs from the measures and distinct reviewers of all reviews: one row, or none without reviews."""
+    stacked = totals.select("__rows", "positive_reviews", "unique_reviewers", F.lit(0).cast("bigint").alias("games")).unionByName(
+        apps.agg(F.count(F.lit(1)).alias("games")).select(
+            *(F.lit(0).cast("bigint").alias(c) for c in ("__rows", "positive_reviews", "unique_reviewers")), "games"
         )
-        unique = F.sum("term")
-    totals = stacked.agg(
-        F.count_if(F.col("__kind") == F.lit("review")).alias("total_reviews"),
-        F.count_if(F.col("__kind") == F.lit("game")).alias("total_games"),
-        F.count_if(F.col("is_positive")).alias("__positive"),
-        F.coalesce(unique, F.lit(0)).cast("bigint").alias("unique_reviewers"),
     )
-    return totals.select(
-        "total_reviews",
-        "total_games",
-        F.coalesce(
-            percent_one_decimal(F.col("__positive"), F.col("total_reviews")), F.lit(0.0)
-        ).alias("positive_rate"),
+    summed = stacked.agg(*(F.sum(c).alias(c) for c in stacked.columns))
+    return summed.select(
+        F.col("__rows").alias("total_reviews"),
+        F.col("games").alias("total_games"),
+        F.coalesce(percent_one_decimal(F.col("positive_reviews"), F.col("__rows")), F.lit(0.0)).alias("positive_rate"),
         "unique_reviewers",
-        F.lit(stamp).alias("last_updated"),
+        F.lit(_format_as_of(as_of)).alias("last_updated"),
     )
 
 

@@ -113,7 +113,7 @@ def games_liked_together(enriched: DataFrame, apps: DataFrame, k: int = 10, bloc
     """
     liked = stored(likes(enriched))
     sizes = liked.groupBy("appid").agg(F.count(F.lit(1)).alias("size"))
-    numbered = stored(exact_positions(sizes, "appid", "number"))
+    numbered = stored(exact_positions(sizes, "appid", "number", ranges=32))
     blocks = max(1, -(-numbered.count() // block))
     # Neighbours go to different blocks, so that blocks get similar numbers of popular games.
     placed = numbered.select("appid", "size", (F.col("number") % blocks).cast("int").alias("block"), F.expr(f"cast((number - 1) div {blocks} AS int)").alias("place"))
