@@ -9,13 +9,15 @@ outermost class, with the nested ones that lay out a part of the page, is the pa
 leaves open are the slots. Frames are found on each page, as a host may have several kinds of pages.
 
 The article is the slot with the most text outside links, with what else its container holds. Where
-there are ``article`` or ``main`` elements, it is all of their slots that are not mostly links. Menus,
-forms, notices, comments and the like are left out wherever they stand, and so is text that the
-template repeats on every page. Hosts without a template go by their elements alone.
+there are ``article`` or ``main`` elements, it is all of their slots that are not mostly links to
+other pages of the host. Menus, forms, notices, comments and the like are left out wherever they
+stand, and so is a container whose whole text the template repeats on every page; a heading that
+stands over the page's own text stays. Hosts without a template go by their elements alone.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -34,8 +36,6 @@ from reviewlens.sources.workspace import run_dir
 LEAST_PAGES = 3
 LEAST_TAGS = 4
 SUPPORT = 0.9
-#: From this many pages on, text that all of them (or all of one kind) have counts as the template's.
-PAGES_FOR_TEXT = 10
 
 #: Elements that hold no article text.
 LEFT_OUT = frozenset(
@@ -67,7 +67,7 @@ def token(text: str) -> int:
 
 
 class _Element:
-    __slots__ = ("inside", "left_out", "main", "named", "path", "tag")
+    __slots__ = ("inside", "left_out", "link", "main", "named", "path", "tag")
 
     def __init__(self, tag: str, path: str, parent: _Element | None, names: set[str]):
         self.tag, self.path = tag, path
@@ -76,13 +76,22 @@ class _Element:
         # An element that holds the article itself, say <div class="with-sidebar">, is not left out for its name.
         self.named = names & LEFT_OUT_NAMES and tag not in MAIN and tag not in ("html", "body")
         self.inside = parent
+        self.link = False  # to a page of the same host
+
+
+#: The host in an absolute address.
+HOST = re.compile(r"\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#\s]+)")
 
 
 class Page(HTMLParser):
-    """A page as ``tokens`` in order, and ``blocks`` of text: words, link characters, element, frame position, token."""
+    """A page as ``tokens`` in order, and ``blocks`` of text: words, link characters, element, frame position, token.
 
-    def __init__(self, html: str):
+    Links to other hosts than ``host`` are text like any other.
+    """
+
+    def __init__(self, html: str, host: str | None = None):
         super().__init__(convert_charrefs=True)
+        self.host = host
         self.open: list[_Element] = []
         self.holders: set[int] = set()  # elements around an article
         self.tokens: list[int] = []
@@ -110,7 +119,7 @@ class Page(HTMLParser):
             if self.open[-1].tag in BLOCKS or self.open[-1].tag in LEFT_OUT:
                 self._end_block()
             self.tokens.append(token("/" + self.open[-1].path))
-            self.links -= self.open[-1].tag == "a"
+            self.links -= self.open[-1].link
             self.open.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -133,7 +142,10 @@ class Page(HTMLParser):
         if tag in MAIN:
             self.holders.update(map(id, self.open))
         self.open.append(element)
-        self.links += tag == "a"
+        if tag == "a":
+            leads_to = HOST.match((dict(attrs).get("href") or "").lower())
+            element.link = leads_to is None or leads_to[1] == self.host
+            self.links += element.link
         self.tokens.append(token(path))
         if tag in LAYOUT:
             self.layout.add(self.tokens[-1])
@@ -226,11 +238,28 @@ def article(page: Page, blocks: list[tuple], places: list[int], marked: bool) ->
     return [b for s, b in zip(slots, blocks, strict=True) if s in chosen or (around and page.within(b[2], around))]
 
 
-def main_text(html: str | None, classes: dict[int, int], fixed: set[int]) -> str:
+def without_fixed(blocks: list[tuple], fixed: set[int]) -> list[tuple]:
+    """The blocks but for those in containers that hold nothing but ``fixed`` texts."""
+    holders = set()
+    for block in blocks:
+        element = block[2] if block[4] not in fixed else None
+        while element is not None and id(element) not in holders:
+            holders.add(id(element))
+            element = element.inside
+
+    def own(element: _Element | None) -> bool:
+        while element is not None and element.tag not in LAYOUT:
+            element = element.inside
+        return element is None or id(element) in holders
+
+    return [b for b in blocks if b[4] not in fixed or own(b[2])]
+
+
+def main_text(html: str | None, classes: dict[int, int], fixed: set[int], host: str | None = None) -> str:
     """The article of a page, one block to a line; ``classes`` are its host's (see ``frame``), ``fixed`` the template's texts."""
     if not html:
         return ""
-    page = Page(html)
+    page = Page(html, host)
     kept = [b for b in page.blocks if not page.left_out(b[2])]
     inside = [b for b in kept if b[2] is not None and b[2].main]
     kept = inside or kept
@@ -238,7 +267,7 @@ def main_text(html: str | None, classes: dict[int, int], fixed: set[int]) -> str
     if places:
         kept = article(page, kept, places, bool(inside))
     # Pages that are copies of each other have all of their text in common: then none of it is the template's.
-    own = [b for b in kept if b[4] not in fixed]
+    own = without_fixed(kept, fixed)
     if sum(len(b[0]) for b in own) > sum(len(b[0]) for b in kept) / 2:
         kept = own
     return "\n".join(" ".join(b[0]) for b in kept)
@@ -273,8 +302,7 @@ def templates(pages: DataFrame, save) -> DataFrame:
         F.max("pages").alias("pages"), F.collect_list(F.when(~F.col("is_text"), F.col("token"))).alias("tags"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
     # Texts that come and go without any tags are the pages' own, however many repeat them.
     shown = classes.join(sizes, "host").where((F.size("tags") >= LEAST_TAGS) | (F.col("pages") >= SUPPORT * F.col("all")))
-    texts = F.when(F.col("pages") >= PAGES_FOR_TEXT, F.col("texts")).otherwise(F.array().cast("array<long>"))
-    return shown.groupBy("host").agg(F.collect_list(F.struct("vector", "tags", texts.alias("texts"))).alias("classes"))
+    return shown.groupBy("host").agg(F.collect_list(F.struct("vector", "tags", "texts")).alias("classes"))
 
 
 def extract(pages: DataFrame, folder: str | None = None) -> DataFrame:
@@ -299,7 +327,7 @@ def extract(pages: DataFrame, folder: str | None = None) -> DataFrame:
                 if host not in known:
                     classes = batch.column(4)[k].as_py() or []
                     known[host] = {name: c["vector"] for c in classes for name in c["tags"]}, {name for c in classes for name in c["texts"]}
-                texts.append(main_text(html, *known[host]))
+                texts.append(main_text(html, *known[host], host))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
