@@ -50,7 +50,6 @@ def empty(spark):
 @pytest.fixture(scope="module")
 def tokenizer():
     out = Tokenizer.from_file(tokens.default_file())
-    out.encode_special_tokens = True
     return lambda text, end: [*out.encode(text or "", add_special_tokens=False).ids, end]
 
 
