@@ -9,6 +9,8 @@ per map task before anything moves.
 without a single-partition window: rows are cut into value ranges, each range
 is numbered by its own window, and a small prefix sum of range sizes offsets it.
 Ranges are cut at approximate quantiles, so they stay balanced for clustered values.
+
+``value_at_rank`` finds one exact order statistic by counting rows in ever narrower value ranges.
 """
 
 from __future__ import annotations
@@ -70,3 +72,29 @@ def exact_positions(
         .withColumn(name, F.row_number().over(local) + F.col("__offset"))
         .drop("__range", "__offset")
     )
+
+
+def value_at_rank(df: DataFrame, column: str, rank: int, ranges: int = 256) -> tuple[object, int]:
+    """The value of the row at ``rank`` (from 1) by ``column`` descending, nulls last, and how many rows have a higher one.
+
+    Each pass counts the rows at and between approximate quantiles, which is a plain aggregation to
+    at most ``2 * ranges`` rows, and goes on inside the one range that holds the rank. A range
+    between two quantiles has about a ``ranges``-th of the rows, so a few passes do for any table.
+    """
+    part, above = df.select(column).filter(F.col(column).isNotNull()), 0
+    while True:
+        cuts = part.select(F.percentile_approx(column, [i / ranges for i in range(ranges + 1)])).first()[0]
+        if not cuts:
+            return None, above
+        bounds = sorted(set(cuts))
+        place = 2 * range_index(F.col(column), bounds) - F.col(column).isin(bounds).cast("int")
+        sizes = part.groupBy(place.alias("place")).agg(F.count("*").alias("n"), F.min(column).alias("low"), F.max(column).alias("high")).collect()
+        for r in sorted(sizes, key=lambda r: -r["place"]):
+            if above + r["n"] >= rank:
+                break
+            above += r["n"]
+        else:
+            return None, above
+        if r["low"] == r["high"]:
+            return r["low"], above
+        part = part.filter(F.col(column).between(r["low"], r["high"]))

@@ -14,9 +14,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import approx, catalogue, cleaning, dashboard, keywords, market, market_research, review_marts, sentiment, similar_games
-from reviewlens.plans import nightly, quarantine, reports
+from reviewlens.plans import nightly, published, quarantine, reports
 from reviewlens.sources.files import read_input
-from reviewlens.sources.workspace import run_dir, stored
+from reviewlens.sources.workspace import stored
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +63,13 @@ def _view(spark: SparkSession, data_dir: str, **slicers) -> DataFrame:
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reviews(spark, data_dir)
+    """The cleaned reviews, stored as the live ``cleaned_reviews`` table."""
+    return published.publish_table(_reviews(spark, data_dir), "cleaned_reviews")
 
 
 def clean_apps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _apps(spark, data_dir)
+    """The cleaned games, stored as the live ``cleaned_apps`` table."""
+    return published.publish_table(_apps(spark, data_dir), "cleaned_apps")
 
 
 def daily_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,11 +259,11 @@ def review_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine.quarantine_rejected(
-        read_input(spark, data_dir, "reviews"),
-        read_input(spark, data_dir, "applications"),
-        run_dir(spark, "rejected_records"),
-    )
+    root = published.output_root(spark, "rejected_records")
+    folder = published.new_set(root)
+    counts = quarantine.quarantine_rejected(read_input(spark, data_dir, "reviews"), read_input(spark, data_dir, "applications"), folder)
+    published.publish(spark, root, folder)
+    return counts
 
 
 def data_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:

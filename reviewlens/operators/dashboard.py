@@ -1,18 +1,20 @@
 """What the dashboard shows: slicing, search, outlier trim and the sortable table.
 
 All operators take rows shaped like the games analytics mart. The outlier trim removes an exact
-number of top rows by rank without a window over all rows; it runs one small job when it is called,
-to cut value ranges (see ``trim_top_reviewed``). The others are lazy.
+number of top rows by rank without a window over all rows; it runs a few small jobs when it is
+called, to find the cut (see ``trim_top_reviewed``). The others are lazy.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.functions.columns import rating_tier
-from reviewlens.functions.ordering import exact_positions
+from reviewlens.functions.ordering import exact_positions, value_at_rank
 from reviewlens.operators.catalogue import GAMES_ANALYTICS_SQL, GAMES_ANALYTICS_UNCAPPED_SQL
 from reviewlens.operators.cleaning import CLEANED_APPS_SQL
 from reviewlens.operators.review_marts import numbered
@@ -67,35 +69,20 @@ def trim_top_reviewed(
     """Removes exactly ``ceil(n * percent / 100)`` rows with the highest ``by`` when n > ``min_rows``.
 
     Ties remove the smaller ``appid`` first, so equal values can fall on both
-    sides of the cut. The rank is found without a global sort: rows are counted
-    per ``by`` value (a table no larger than the number of distinct values),
-    whole values above the cut are dropped, and only the one value straddling
-    the cut is ranked by ``appid`` with ``exact_positions``.
+    sides of the cut. The rank is found without a global sort: ``value_at_rank``
+    finds the value at the cut, all games above it go, and only those that have
+    just this value are ranked by ``appid`` with ``exact_positions``.
     """
-    per_value = games.groupBy(by).agg(F.count(F.lit(1)).alias("__c"))
-    ordered = Window.orderBy(F.col(by).desc())
-    n = games.select(F.count(F.lit(1))).scalar()
-    cut = F.when(n > F.lit(min_rows), F.ceil(n * F.lit(float(percent)) / F.lit(100.0))).otherwise(F.lit(0))
-    cuts = per_value.withColumn(
-        "__through", F.sum("__c").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    ).select(
-        F.col(by).alias("__by"),
-        (F.col("__through") - F.col("__c")).alias("__before"),
-        F.col("__through"),
-        cut.cast("long").alias("__cut"),
-    )
-    keep_whole = cuts.filter(F.col("__before") >= F.col("__cut")).select("__by")
-    straddle = cuts.filter((F.col("__before") < F.col("__cut")) & (F.col("__through") > F.col("__cut"))).select(
-        "__by", (F.col("__cut") - F.col("__before")).alias("__drop")
-    )
-    same = F.col(by).eqNullSafe(F.col("__by"))  # games without a value rank last and stay
-    kept = games.join(keep_whole, same, "left_semi")
-    partial = (
-        exact_positions(games.join(straddle, same), "appid", name="__pos")
-        .filter(F.col("__pos") > F.col("__drop"))
-        .drop("__pos", "__drop", "__by")
-    )
-    return kept.select(*games.columns).unionByName(partial.select(*games.columns))
+    n = games.count()
+    cut = math.ceil(n * float(percent) / 100.0) if n > min_rows else 0
+    if cut <= 0:
+        return games
+    value, above = value_at_rank(games, by, cut)
+    own = F.col(by).eqNullSafe(F.lit(value))
+    # Games without a value rank last.
+    below = F.lit(False) if value is None else F.col(by).isNull() | (F.col(by) < F.lit(value))
+    tied = exact_positions(games.filter(own), "appid", name="__pos").filter(F.col("__pos") > cut - above).drop("__pos")
+    return games.filter(below).unionByName(tied)
 
 
 def dashboard_view(

@@ -3,9 +3,10 @@
 CSV exports are first staged as Parquet (a multi-line CSV is parsed once,
 and counts come from Parquet footers). Cleaning runs once: both cleaned
 tables are written first and every mart is built from the written tables, which also cuts the lineage so that a lost
-executor never re-runs the de-duplication. Every output is overwritten in
-full, so running again (also after a stop part way) leaves the same outputs
-as one clean run. Errors propagate: a failed step fails the run.
+executor never re-runs the de-duplication. Each run writes a new set of outputs and makes it
+live in one step at its end (see ``published``), so running again, also after a
+stop part way, leaves the same outputs as one clean run, and readers never see
+marts of two runs together. Errors propagate: a failed step fails the run.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import catalogue, cleaning, keywords, quality, review_marts
+from reviewlens.plans import published
 from reviewlens.plans.convert import convert_raw_export
 from reviewlens.schemas import (
     APP_CATEGORIES_SCHEMA,
@@ -37,7 +39,6 @@ from reviewlens.sources.files import (
     write_report,
     write_table,
 )
-from reviewlens.sources.workspace import run_dir
 
 MART_OUTPUTS = ["daily_reviews", "top_games", "common_words", "games_analytics"]
 REPORT_OUTPUTS = ["summary", "data_quality_log"]
@@ -54,9 +55,10 @@ def nightly_refresh(
     """Runs the full refresh and returns one row per output with its row count.
 
     ``raw`` maps ``reviews``, ``applications`` and, optionally, ``genres``,
-    ``application_genres`` and ``application_categories`` to their paths.
+    ``application_genres`` and ``application_categories`` to their paths. The
+    outputs are in the folder that ``published.live_set(spark, out_dir)`` names.
     """
-    out = out_dir.rstrip("/")
+    out = published.new_set(out_dir)
     if raw_format == "csv":
         raw_reviews = _staged(spark, raw["reviews"], f"{out}/raw_reviews", RAW_REVIEWS_SCHEMA)
         raw_apps = _staged(spark, raw["applications"], f"{out}/raw_apps", RAW_APPS_SCHEMA)
@@ -115,6 +117,7 @@ def nightly_refresh(
         size_of,
     )
     write_report(log, f"{out}/data_quality_log")
+    published.publish(spark, out_dir, out)
     return output_counts(spark, out)
 
 
@@ -153,4 +156,4 @@ def nightly_refresh_job(spark: SparkSession, data_dir: str, as_of: _dt.datetime
         name: table_path(data_dir, name)
         for name in ("reviews", "applications", "genres", "application_genres", "application_categories")
     }
-    return nightly_refresh(spark, raw, run_dir(spark, "nightly_refresh"), as_of, raw_format="parquet")
+    return nightly_refresh(spark, raw, published.output_root(spark, "nightly_refresh"), as_of, raw_format="parquet")

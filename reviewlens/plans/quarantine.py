@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.columns import NOT_BLANK, created_date
 from reviewlens.operators import cleaning
 from reviewlens.sources.files import write_table
+from reviewlens.sources.workspace import stored
 
 
 def _missing(columns: list[str]) -> Column:
@@ -30,7 +31,7 @@ def _rejected(raw: DataFrame, invalid: Column, values: list[Column], key: str, p
     def ranked(df: DataFrame, *keys: str) -> DataFrame:
         return df.withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
-    local = ranked(valid, key, "__part")
+    local = stored(ranked(valid, key, "__part"))  # read twice below, and a partition's number may differ between runs
     winners = ranked(local.filter(F.col("__rank") == 1), key)
     repeated = [df.filter(F.col("__rank") > 1).select("__raw", F.lit("repeated_id").alias("reason")) for df in (local, winners)]
     found = rows.filter(F.col("reason").isNotNull()).select("__raw", "reason")

@@ -17,8 +17,8 @@ from reviewlens.schemas import (
     QUALITY_LOG_SCHEMA,
     SUMMARY_SCHEMA,
 )
+from reviewlens.plans import published
 from reviewlens.sources.files import read_input, read_report, table_path, write_report, write_table
-from reviewlens.sources.workspace import run_dir
 
 
 def build_quality_log(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -55,7 +55,11 @@ def build_quality_log(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
 
 def quality_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_quality_log(spark, data_dir, run_dir(spark, "data_quality_log"))
+    root = published.output_root(spark, "data_quality_log")
+    folder = published.new_set(root)
+    log = build_quality_log(spark, data_dir, folder)
+    published.publish(spark, root, folder)
+    return log
 
 
 def served_quality_report(spark: SparkSession, path: str) -> DataFrame:
@@ -70,14 +74,16 @@ def served_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def served_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "served_quality_report")
-    build_quality_log(spark, data_dir, out)
-    return served_quality_report(spark, f"{out}/data_quality_log")
+    quality_log_job(spark, data_dir)
+    live = published.live_set(spark, published.output_root(spark, "data_quality_log"))
+    return served_quality_report(spark, f"{live}/data_quality_log")
 
 
 def served_summary_job(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    out = run_dir(spark, "served_summary")
+    root = published.output_root(spark, "summary")
+    out = published.new_set(root)
     reviews = cleaning.clean_reviews(read_input(spark, data_dir, "reviews"))
     apps = cleaning.clean_apps(read_input(spark, data_dir, "applications"))
     write_report(review_marts.global_summary(reviews, apps, as_of), f"{out}/summary")
-    return served_summary(spark, f"{out}/summary")
+    published.publish(spark, root, out)
+    return served_summary(spark, f"{published.live_set(spark, root)}/summary")

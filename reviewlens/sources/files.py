@@ -1,6 +1,6 @@
 """Readers and writers at the edges of the jobs.
 
-Raw exports are read against declared schemas (no inference pass). Cleaned
+Raw exports are read against declared schemas (no inference pass, unless asked for). Cleaned
 tables are Snappy Parquet; marts small enough to be bounded by construction
 (top-k results, one row per date) are written as a single file; reports are
 one-row JSON.
@@ -8,6 +8,9 @@ one-row JSON.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,28 +41,43 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, schema: T.StructType, mode: str = "DROPMALFORMED"
+    spark: SparkSession, path: str, schema: T.StructType | None = None, mode: str = "DROPMALFORMED"
 ) -> DataFrame:
-    """A CSV export with the declared schema; malformed records are dropped by default."""
+    """A CSV export with the declared schema; malformed records are dropped by default.
+
+    Without a schema the types are inferred, which reads the export twice; all files must then have
+    their columns in the same order.
+    """
+    if schema is None:
+        return spark.read.options(**CSV_OPTIONS).options(inferSchema="true", enforceSchema="false", mode=mode).csv(path)
     return _read_by_name(spark, path, schema, CSV_OPTIONS, mode)
 
 
 def _read_by_name(spark: SparkSession, path: str, schema: T.StructType, options: dict, mode: str) -> DataFrame:
-    """The columns of ``schema``, found by their names in the header, in whatever order it has them.
+    """The columns of ``schema``, found by their names in each file's header, in whatever order it has them.
 
     Other columns are ignored, a missing one is an error. A value that its column's type cannot
     hold makes the record malformed: it is dropped or, in other modes than DROPMALFORMED, null.
     """
-    header = spark.read.options(**options).option("header", "true").csv(path).columns
-    if missing := [f.name for f in schema if f.name not in header]:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
-    text = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    raw = spark.read.options(**options).options(header="true", enforceSchema="false", mode=mode).schema(text).csv(path)
-    typed = [f for f in schema if f.dataType != T.StringType()]
-    if mode == "DROPMALFORMED":
-        for f in typed:
-            raw = raw.where(F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull())
-    return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name) if f in typed else F.col(f.name) for f in schema])
+    options = {**options, "header": "true"}
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:  # each call reads the start of one file
+        headers = list(pool.map(lambda f: tuple(spark.read.options(**options).csv(f).columns), files))
+    filled = [(h, f) for h, f in zip(headers, files, strict=True) if h]
+    for header, file in filled:
+        if missing := [f.name for f in schema if f.name not in header]:
+            raise ValueError(f"{file} has no column {', '.join(missing)}")
+    reader = spark.read.options(**options).options(enforceSchema="false", columnPruning="false", mode=mode)
+    types = {f.name: f.dataType for f in schema}
+    typed = [name for name in schema.names if types[name] != T.StringType()] or schema.names
+    out = None
+    for header in sorted({h for h, _ in filled}):
+        own = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
+        part = reader.schema(own).csv([f for h, f in filled if h == header]).select(*schema.names)
+        # Always true. It makes every query convert all typed columns, so that none lets a record with a bad value pass.
+        part = part.where(F.hash(*typed) >= -(2**31))
+        out = part if out is None else out.unionAll(part)
+    return spark.createDataFrame([], schema) if out is None else out
 
 
 def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:

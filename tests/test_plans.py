@@ -5,11 +5,11 @@ import os
 import pytest
 
 from reviewlens import jobs
+from reviewlens.operators import cleaning
+from reviewlens.sources.files import read_input
 from tests.helpers import normalized
 
 LAZY_JOBS = [
-    "clean_reviews",
-    "clean_apps",
     "daily_review_summary",
     "game_review_stats",
     "top_games",
@@ -24,7 +24,7 @@ LAZY_JOBS = [
     "revenue_leaderboard_cli",
 ]
 
-REVIEW_LEVEL = ["clean_reviews", "enriched_reviews", "games_analytics_uncapped"]
+REVIEW_LEVEL = ["enriched_reviews", "games_analytics_uncapped"]
 
 
 @pytest.fixture(scope="module")
@@ -51,9 +51,11 @@ def test_review_level_work_is_never_gathered_into_one_partition(spark, folder, n
     assert "SinglePartition" not in plan
 
 
-def test_dedupe_limits_rows_before_the_shuffle(spark, folder):
-    plan = plan_of(jobs.clean_reviews(spark, folder))
-    assert plan.count("WindowGroupLimit") >= 2
+def test_cleaning_stays_distributed_and_limits_rows_before_the_shuffle(spark, folder):
+    for clean, table in ((cleaning.clean_reviews, "reviews"), (cleaning.clean_apps, "applications")):
+        plan = plan_of(clean(read_input(spark, folder, table)))
+        assert plan.count("WindowGroupLimit") >= 2
+        assert not any(x in plan for x in ("SinglePartition", "EvalPython", "PythonUDF"))
 
 
 def test_scan_reads_only_needed_columns(spark, folder):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from reviewlens.functions.ordering import exact_positions, range_index
+from reviewlens.functions.ordering import exact_positions, range_index, value_at_rank
 from reviewlens.operators import cleaning, dashboard
 from reviewlens.schemas import RAW_REVIEWS_SCHEMA
 
@@ -126,3 +126,14 @@ def test_cleaning_matches_brute_force(spark, rows):
         key=str,
     )
     assert got == brute_force_clean(rows)
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), st.integers(0, 6), st.just(10**12)), max_size=40), data=st.data())
+def test_value_at_rank(spark, values, data):
+    rank = data.draw(st.integers(1, len(values) + 1))
+    present = sorted((v for v in values if v is not None), reverse=True)
+    value = present[rank - 1] if rank <= len(present) else None
+    above = len(present) if value is None else sum(v > value for v in present)
+    # Few ranges, so that narrowing takes several passes.
+    assert value_at_rank(spark.createDataFrame([(v,) for v in values], "v long"), "v", rank, ranges=2) == (value, above)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewlens import jobs
 from reviewlens.operators import approx, cleaning, keywords, quality
-from reviewlens.plans import nightly, quarantine, reports
+from reviewlens.plans import nightly, published, quarantine, reports
 from reviewlens.sources.files import read_input, table_path
 
 
@@ -135,7 +135,7 @@ def test_refresh_from_csv_exports(spark, data_root):
     counts = {r.output: r.rows for r in nightly.nightly_refresh(spark, raw, f"{root}/out").collect()}
     from_parquet = jobs.clean_reviews(spark, folder)
     assert counts["cleaned_reviews"] == from_parquet.count()
-    written = spark.read.parquet(f"{root}/out/cleaned_reviews")
+    written = spark.read.parquet(f"{published.live_set(spark, f'{root}/out')}/cleaned_reviews")
     assert written.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(written).count() == 0
     log = spark.read.json(f"{root}/out/data_quality_log").collect()[0]
     assert log.reviews_total_scanned == read_input(spark, folder, "reviews").count()

@@ -83,3 +83,20 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert [tuple(r) for r in read_lookup_csv(spark, str(tmp_path), schema).collect()] == [(7, "x")]
     with pytest.raises(ValueError, match="no column other"):
         read_lookup_csv(spark, str(tmp_path), T.StructType([T.StructField("other", T.StringType())]))
+
+
+def test_files_may_order_their_columns_differently(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,id\nx,7\n")
+    (tmp_path / "b part.csv").write_text("id,extra,name\n8,1,y\nbad,2,z\n")
+    (tmp_path / "c.csv").write_text("")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    for read in (read_raw_csv, read_lookup_csv):
+        found = read(spark, str(tmp_path), schema)
+        assert sorted(map(tuple, found.collect())) == [(7, "x"), (8, "y")]
+        assert found.count() == 2 and found.select("name").count() == 2  # whatever columns a query reads
+
+
+def test_types_are_inferred_without_a_schema(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,price,text\n1,2.5,"two\nlines"\n2,3,x\n')
+    found = read_raw_csv(spark, str(tmp_path))
+    assert [t for _, t in found.dtypes] == ["int", "double", "string"] and found.count() == 2
