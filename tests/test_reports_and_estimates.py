@@ -135,9 +135,10 @@ def test_refresh_from_csv_exports(spark, data_root):
     counts = {r.output: r.rows for r in nightly.nightly_refresh(spark, raw, f"{root}/out").collect()}
     from_parquet = jobs.clean_reviews(spark, folder)
     assert counts["cleaned_reviews"] == from_parquet.count()
-    written = spark.read.parquet(f"{published.live_set(spark, f'{root}/out')}/cleaned_reviews")
+    live = published.live_set(spark, f"{root}/out")
+    written = spark.read.parquet(f"{live}/cleaned_reviews")
     assert written.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(written).count() == 0
-    log = spark.read.json(f"{root}/out/data_quality_log").collect()[0]
+    log = spark.read.json(f"{live}/data_quality_log").collect()[0]
     assert log.reviews_total_scanned == read_input(spark, folder, "reviews").count()
 
 
