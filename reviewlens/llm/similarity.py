@@ -64,6 +64,13 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, np.concatenate([[0], np.cumsum(counts)])
 
 
+def _text_keys(hashes: np.ndarray, offsets: np.ndarray, full: np.ndarray) -> np.ndarray:
+    """A hash of each text in ``full``, those with words, as a sequence of words."""
+    order = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
+    placed = mix(hashes + order.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return np.add.reduceat(placed, offsets[full]).view(np.int64)
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
     factors = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -79,13 +86,9 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 minima = np.empty((len(full), MINIMA), np.uint32)
                 for k, factor in enumerate(factors):
                     minima[:, k] = np.minimum.reduceat((found * factor) >> np.uint64(32), at)
-                # The text itself, as a sequence of words.
-                order = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
-                placed = mix(hashes + order.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                key = np.add.reduceat(placed, offsets[full])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(full + run.first)), pa.array(key.view(np.int64)),
+                        batch.column(0).take(pa.array(full + run.first)), pa.array(_text_keys(hashes, offsets, full)),
                         pa.FixedSizeListArray.from_arrays(pa.array(minima.view(np.int32).reshape(-1)), MINIMA).cast(pa.list_(pa.int32())),
                     ],
                     ["doc_id", "text", "sketch"],
@@ -246,44 +249,56 @@ def near_duplicates(docs: DataFrame, folder: str | None = None) -> DataFrame:
     Two documents are linked if the sets of their five-word shingles have a Jaccard similarity of
     0.8 or more; a class is what links connect. ``n_links`` counts the other documents that a
     document is linked with, copies included. Texts of fewer words are one shingle. Null, empty and
-    blank texts have none and are linked with nothing. Rows without an id are left out; rows that
-    share one are one document with several texts. Tables are kept in ``folder``, by default a new
+    blank texts have none and are linked with nothing. Rows without an id are left out, equal rows
+    count once. Rows that share an id but not the text are one document with several texts: its
+    class joins those of all its texts, it counts once for each of them as a link of others, and its
+    own ``n_links`` is that of the text with most. Tables are kept in ``folder``, by default a new
     one under the shared folder.
     """
     spark = docs.sparkSession
     save = saver(spark, folder or run_dir(spark, "similarity"))
     texts = save(_sketches(docs), "texts")
-    items = save(texts.groupBy("text").agg(F.min("doc_id").alias("item"), F.count("*").alias("copies"), F.any_value("sketch").alias("sketch")), "items")
-    one_each = items.groupBy("item").agg(F.any_value("sketch").alias("sketch"), F.sum("copies").alias("copies"))
+    held = texts.select(F.col("text").alias("item"), "doc_id").distinct()
+    holders = held.groupBy("item").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    sketches = texts.groupBy(F.col("text").alias("item")).agg(F.any_value("sketch").alias("sketch"))
+    items = save(holders.join(sketches, "item"), "items")
 
-    buckets = _buckets(one_each.select("item", "sketch"), save).join(one_each.select("item", "sketch"), "item").select("path", "item", "sketch")
+    buckets = _buckets(items.select("item", "sketch"), save).join(items.select("item", "sketch"), "item").select("path", "item", "sketch")
     alike = buckets.repartition("path").sortWithinPartitions("path").mapInArrow(_alike, "group long, item long")
     members = save(alike.distinct(), "members")
 
     of_item = members.groupBy("item").agg(F.sort_array(F.collect_set("group")).alias("groups"))  # one per run and split at most
-    wanted = spark.sparkContext.broadcast(np.packbits(_item_filter(members.select("item"))))
+    known = save(of_item.join(items.select("item", "first", "copies"), "item"), "known")
+    wanted = spark.sparkContext.broadcast(np.packbits(_item_filter(known.select("first"))))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(wanted.value).view(bool)
         for batch in batches:
             batch = batch.filter(pa.array(bits[_bits(batch.column(0).to_numpy())]))
             for run in runs(batch.column(1)):
-                found, starts = shingles(*run.words())
-                sets = [np.unique(found[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(run.first, len(run)), pa.array(sets, pa.binary())], ["item", "shingles"])
+                hashes, offsets = run.words()
+                found, starts = shingles(hashes, offsets)
+                full = np.flatnonzero(np.diff(starts))
+                if len(full):
+                    sets = [np.unique(found[starts[k] : starts[k + 1]]).tobytes() for k in full]
+                    yield pa.RecordBatch.from_arrays([pa.array(_text_keys(hashes, offsets, full)), pa.array(sets, pa.binary())], ["item", "shingles"])
 
     # Only the few texts with a likely partner leave the tasks that read them.
-    named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("item"), F.col("text").cast("string"))
+    named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = named.mapInArrow(to_sets, "item long, shingles binary").groupBy("item").agg(F.min("shingles").alias("shingles"))
-    known = of_item.join(one_each.select("item", "copies"), "item").join(sets, "item")
-    ready = members.join(known, "item").select("group", "item", "copies", "groups", "shingles")
+    ready = members.join(known.join(sets, "item"), "item").select("group", "item", "copies", "groups", "shingles")
     links = save(ready.repartition("group").sortWithinPartitions("group").mapInArrow(_verify, "item long, root long, links long"), "links")
 
-    classes = connected(links.select("item", "root"), save)
+    several = held.groupBy("doc_id").agg(F.min("item").alias("root"), F.max("item").alias("_last")).where("root < _last")
+    same_id = held.join(several, "doc_id").select("item", "root")
+    stars = connected(links.select("item", "root").unionAll(same_id), save)
+    stars = stars.unionAll(stars.select(F.col("root").alias("item"), "root").distinct())
+    least = stars.join(items.select("item", "first"), "item").groupBy("root").agg(F.min("first").alias("class_id"))
+    classes = stars.join(least, "root").select("item", "class_id")
     counts = links.groupBy("item").agg(F.sum("links").alias("links"))
-    by_text = items.select("text", "item", "copies").join(counts, "item", "left").join(classes, "item", "left").select(
-        "text", F.coalesce("root", "item").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    linked = texts.select("doc_id", "text").join(by_text, "text").select("doc_id", "class_id", "n_links")
+    by_text = items.select("item", "first", "copies").join(counts, "item", "left").join(classes, "item", "left").select(
+        "item", F.coalesce("class_id", "first").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    linked = texts.select("doc_id", F.col("text").alias("item")).join(by_text, "item").select("doc_id", "class_id", "n_links")
     alone = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("doc_id").cast("long").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return linked.unionAll(alone).groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
 
