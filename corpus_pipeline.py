@@ -6,31 +6,46 @@ be run again on its own and a lost executor costs no more than its share of one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import decontaminate, language, linededup, packing, similarity, tokens
 from reviewlens.sources.workspace import run_dir
 
-#: A text counts as being in no known language if fewer of its n-grams are; very short texts are spared.
+#: A text is in no known language if fewer of its n-grams are, by more than chance explains.
 LEAST_SCORE = 0.25
-SHORT = 20
+
+
+def _set_apart(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with only the id and the text under their names, and the columns that restore the others.
+
+    So no column of the documents can clash with one that an operator adds.
+    """
+    names = {c: f"_column{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.select([F.col(f"`{c}`").alias(names.get(c, c)) for c in docs.columns]), [F.col(names.get(c, c)).alias(c) for c in docs.columns]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones have; those without a letter go."""
-    found = language.identify(docs, language.learn(docs))
-    known = (F.col("score") >= LEAST_SCORE) | (F.char_length("text") < SHORT)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & known).select(docs.columns)
+    """Documents in a language that the labelled ones have; those without a letter go.
+
+    The share of known n-grams may fall short of ``LEAST_SCORE`` by two standard errors, which is
+    much for a few words and next to nothing for a long text.
+    """
+    apart, restored = _set_apart(docs)
+    found = language.identify(apart, language.learn(docs))
+    error = F.sqrt(LEAST_SCORE * (1 - LEAST_SCORE) / F.greatest(F.octet_length("text") - 3, F.lit(1)))
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") + 2 * error >= LEAST_SCORE)).select(restored)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that many of them repeat; ``n_chars`` follows the text."""
-    return linededup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Documents without the lines that many of them repeat; ``n_chars``, if they have it, follows the text."""
+    apart, restored = _set_apart(docs)
+    kept = linededup.drop_repeated_lines(apart).select(restored)
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
+    """Of each group of near duplicates, the document with the smallest id. Rows that share an id stay or go together."""
     others = similarity.near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 

@@ -4,8 +4,9 @@ All languages share one table of bit masks, one bit per language, so a look-up o
 returns every language that has it at once. A text's language is the one that has most of its
 n-grams, after taking off what the filter's false positives add for each language.
 
-The table grows with the distinct n-grams of the corpus, so that false positives stay rare; their
-rate is known from how many bits are set.
+The table grows with the distinct n-grams that are learned, so that false positives stay rare; their
+rate is known from how many bits are set. What is learned from each language is bounded, so the
+table is too: every task gets a copy of it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from reviewlens.sources.workspace import stored
 
 #: Masks in the smallest table, and how many of them an n-gram sets and reads.
 SLOTS = 1 << 20
+#: Masks in the largest one: 64 MiB for each 64 languages, enough for 1.2 million n-grams in a language.
+MOST_SLOTS = 1 << 23
+#: About as many bytes of labelled text are learned from each language, or all that it has.
+LABELLED_BYTES = 4 << 20
 HASHES = 3
 #: False positives of a language, at most, as a share of the n-grams that it doesn't have.
 FALSE_RATE = 0.05
@@ -56,9 +61,9 @@ def slots(found: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def table_size(distinct: int) -> int:
-    """Masks, a power of two, that keep ``FALSE_RATE`` with so many distinct n-grams in a language."""
+    """Masks, a power of two up to ``MOST_SLOTS``, that keep ``FALSE_RATE`` with so many distinct n-grams in a language."""
     needed = -HASHES * distinct / math.log1p(-(FALSE_RATE ** (1 / HASHES)))
-    return max(SLOTS, 1 << math.ceil(math.log2(max(needed, 1))))
+    return min(max(SLOTS, 1 << math.ceil(math.log2(max(needed, 1)))), MOST_SLOTS)
 
 
 @dataclass
@@ -83,14 +88,25 @@ class Filters:
         return out
 
 
-def learn(docs: DataFrame, size: int | None = None) -> Filters:
-    """Filters from all rows of ``docs`` (text, lang) that have a language.
+def _sample(labelled: DataFrame, most_bytes: int) -> DataFrame:
+    """Of each language with more than ``most_bytes`` of text, a share of its texts that comes to about as much.
 
-    N-grams are counted per language over the whole corpus. Texts quote other languages, so an
+    The text's hash decides, so a task that runs again reads the same texts.
+    """
+    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text").cast("long")).alias("bytes")).where(F.col("bytes") > most_bytes)
+    share = F.least(F.lit(1.0), most_bytes / F.col("bytes"))
+    joined = labelled.join(F.broadcast(sizes), "lang", "left")  # a row per language
+    return joined.where(F.col("bytes").isNull() | (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))).select("lang", "text")
+
+
+def learn(docs: DataFrame, size: int | None = None, most_bytes: int = LABELLED_BYTES) -> Filters:
+    """Filters from the rows of ``docs`` (text, lang) that have a language.
+
+    N-grams are counted per language, over about ``most_bytes`` of its texts. Texts quote other languages, so an
     n-gram enters the filter only of languages that use it often, compared with the one that uses
     it most. The table has ``size`` masks, a power of two, by default as many as ``FALSE_RATE`` needs.
     """
-    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    labelled = _sample(docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), F.col("text").cast("string")), most_bytes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

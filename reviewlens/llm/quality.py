@@ -74,7 +74,10 @@ def repeated_words(hashes: np.ndarray, offsets: np.ndarray, width: int = 3) -> n
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Counts of each row of ``docs`` (doc_id, text), its compression ratio and those of its full chunks.
+    """Counts of each row of ``docs`` (doc_id, text), its compression ratio and those of its chunks.
+
+    Chunks follow each other from the text's start; the last one ends with the text and may overlap
+    the one before it. A text shorter than a chunk has none, as its own ratio says the same.
 
     Texts that fail the base rules are not compressed; their ratios are null.
     """
@@ -89,8 +92,8 @@ def measure(docs: DataFrame) -> DataFrame:
                 raw, ratios, chunks = run.data.tobytes(), [], []
                 for k, (a, b) in enumerate(zip(run.offsets[:-1].tolist(), run.offsets[1:].tolist(), strict=True)):
                     ratios.append(None if failed[k] else (b - a) / len(compress(raw[a:b])))
-                    full = range(a, b - CHUNK_BYTES + 1, CHUNK_BYTES)
-                    chunks.append(None if failed[k] else [CHUNK_BYTES / len(compress(raw[i : i + CHUNK_BYTES])) for i in full])
+                    starts = [*range(a, b - CHUNK_BYTES, CHUNK_BYTES), b - CHUNK_BYTES] if b - a >= CHUNK_BYTES else []
+                    chunks.append(None if failed[k] else [CHUNK_BYTES / len(compress(raw[i : i + CHUNK_BYTES])) for i in starts])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(run.first, len(run)), pa.array(n_words),
@@ -131,7 +134,7 @@ def quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated three-word windows. Of
     the others, those are ``kept`` whose ``ratio`` (size to compressed size) over the ``usual`` one
-    for their length lies within the limits, unless most of their full chunks lie outside theirs
+    for their length lies within the limits, unless most of their chunks lie outside theirs
     (``bad_chunks`` is that share). Null and empty texts have no words and fail. Each row counts
     for itself; other columns are ignored. In a tiny corpus, a text far longer or shorter than all
     others sets the expectation for its own length and so passes.

@@ -129,6 +129,8 @@ class _Exchange:
     def __init__(self, folder: str, shards: int, tokens: int, known: int, distinct: int):
         self.folder, self.shards, self.tokens, self.known = folder, shards, tokens, known
         self.universe = distinct * shards  # word ids are rank * shards + shard
+        if self.universe**2 > np.iinfo(np.int64).max:
+            raise OverflowError(f"{self.universe} word ids are too many: a pair of them must fit into 64 bits")
 
     def bigrams(self, index: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's context and itself as one number, sorted and distinct, and where each token's is."""

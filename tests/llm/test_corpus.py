@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewlens.llm import decontaminate, language, linededup, packing, pages, preferences, quality, scoring, similarity, tokenfiles, tokens, trie
@@ -154,6 +155,28 @@ def test_quality_rejects_what_compresses_unlike_prose(spark):
     assert not kept[100] and not kept[101] and sum(kept.values()) >= 77
 
 
+def test_the_end_of_a_text_is_in_a_chunk(spark):
+    # Made-up texts: a chunk and a half, the last part of it one repeated letter; and one byte less than a chunk.
+    rng = random.Random(8)
+    mixed = " ".join("".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(512)) + " " + "a" * 4000
+    given = [(1, mixed), (2, mixed[:4095]), (3, mixed[:4096]), (4, mixed[:4097])]
+    chunks = {r["doc_id"]: r["chunks"] for r in quality.measure(spark.createDataFrame(given, "doc_id long, text string")).collect()}
+    assert [len(chunks[i]) for i in (1, 2, 3, 4)] == [2, 0, 1, 2] and chunks[1][1] > 10 * chunks[1][0]
+
+
+def test_languages_are_learned_from_bounded_text(spark):
+    # Made-up text: one language has far more than is learned, the other a single text.
+    rng = random.Random(7)
+    words = {"xx": "the of and that with from this have", "yy": "der und nicht mit von einer ist auch"}
+    text = lambda lang: " ".join(rng.choice(words[lang].split()) for _ in range(40))
+    given = spark.createDataFrame([(text("xx"), "xx") for _ in range(2000)] + [(text("yy"), "yy")], "text string, lang string")
+    sampled = {r["lang"]: r["n"] for r in language._sample(given, 20_000).groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    assert 50 < sampled["xx"] < 250 and sampled["yy"] == 1
+    found = language.identify(given, language.learn(given, most_bytes=20_000))
+    assert found.where("lang = lang_pred").count() == 2001
+    assert language.table_size(10**12) == language.MOST_SLOTS
+
+
 def test_languages_of_held_out_texts(spark, empty, odd):
     own = {"xx": "the of and that with from this have", "yy": "der und nicht mit von einer ist auch"}
     rng = random.Random(2)
@@ -226,8 +249,6 @@ def test_short_quotes_are_found_from_every_start(spark, rows):
 
 
 def test_scores_follow_the_counts(docs, odd, empty, rows):
-    from pyspark.sql import functions as F
-
     texts = {i: [*WORD.findall((t or "").translate(FOLD)), None] for i, t, *_ in rows}
     words, pairs = collections.Counter(), collections.Counter()
     for i, w in texts.items():
