@@ -13,8 +13,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import approx, catalogue, cleaning, dashboard, keywords, market, market_research, review_marts, sentiment, similar_games
-from reviewlens.plans import nightly, published, quarantine, reports
+from reviewlens.operators import (
+    approx, catalogue, cleaning, dashboard, keywords, market, market_research, profiling, reception, review_marts, sentiment, similar_games,
+)
+from reviewlens.plans import erasure, nightly, published, quarantine, reports
+from reviewlens.schemas import RAW_SCHEMAS
 from reviewlens.sources.files import read_input
 from reviewlens.sources.workspace import stored
 
@@ -115,6 +118,24 @@ def recommend_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_games.recommend_games(enriched, similar_games.games_liked_together(enriched, _apps(spark, data_dir)))
 
 
+def game_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reception.game_rating_history(_reviews(spark, data_dir), _apps(spark, data_dir))
+
+
+def helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reception.helpful_reviews(_reviews(spark, data_dir), _apps(spark, data_dir))
+
+
+def hidden_gems(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reception.hidden_gems(_stored_games(spark, data_dir, limit=None))
+
+
+def localization_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reception.localization_impact(
+        _stored_reviews(spark, data_dir, ["appid", "language", "is_positive"]), _apps(spark, data_dir)
+    )
+
+
 def common_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.common_words(_reviews(spark, data_dir))
 
@@ -258,6 +279,10 @@ def review_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     return sentiment.review_sentiment(_reviews(spark, data_dir))
 
 
+def profile_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_columns({name: read_input(spark, data_dir, name) for name in RAW_SCHEMAS})
+
+
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     root = published.output_root(spark, "rejected_records")
     folder = published.new_set(root)
@@ -280,3 +305,7 @@ def served_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.nightly_refresh_job(spark, data_dir)
+
+
+def erase_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return erasure.erase_reviewers_job(spark, data_dir)

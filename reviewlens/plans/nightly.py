@@ -7,6 +7,7 @@ executor never re-runs the de-duplication. Each run writes a new set of outputs
 live in one step at its end (see ``published``), so running again, also after a
 stop part way, leaves the same outputs as one clean run, and readers never see
 marts of two runs together. Errors propagate: a failed step fails the run.
+Reviewers on the list of erased ones (see ``erasure``) are left out of everything from the start.
 """
 
 from __future__ import annotations
@@ -28,13 +29,16 @@ from reviewlens.schemas import (
     QUALITY_LOG_SCHEMA,
     RAW_APPS_SCHEMA,
     RAW_REVIEWS_SCHEMA,
+    RAW_SCHEMAS,
     SUMMARY_SCHEMA,
 )
 from reviewlens.sources.files import (
+    path_exists,
     read_lookup_csv,
     read_raw,
     read_report,
     table_path,
+    write_csv_export,
     write_mart,
     write_report,
     write_table,
@@ -59,6 +63,8 @@ def nightly_refresh(
     outputs are in the folder that ``published.live_set(spark, out_dir)`` names.
     """
     out = published.new_set(out_dir)
+    if path_exists(spark, erased_path(out_dir)):
+        raw = {**raw, "reviews": _without_erased(spark, raw["reviews"], out_dir, f"{out}/export", raw_format)}
     if raw_format == "csv":
         raw_reviews = _staged(spark, raw["reviews"], f"{out}/raw_reviews", RAW_REVIEWS_SCHEMA)
         raw_apps = _staged(spark, raw["applications"], f"{out}/raw_apps", RAW_APPS_SCHEMA)
@@ -121,6 +127,23 @@ def nightly_refresh(
     return output_counts(spark, out)
 
 
+def erased_path(out_dir: str) -> str:
+    """The list (``author_steamid``) of reviewers whom no refresh into ``out_dir`` may bring back."""
+    return f"{out_dir.rstrip('/')}/erased"
+
+
+def _without_erased(spark: SparkSession, source: str, out_dir: str, target: str, raw_format: str) -> str:
+    """A copy of the review export, in its own format, without the erased reviewers' rows."""
+    erased = spark.read.parquet(erased_path(out_dir)).distinct()
+    kept = read_raw(spark, source, RAW_REVIEWS_SCHEMA, raw_format).join(erased, "author_steamid", "left_anti")
+    kept = kept.select(*RAW_REVIEWS_SCHEMA.names)
+    if raw_format == "csv":
+        write_csv_export(kept, target)
+    else:
+        kept.write.format(raw_format).save(target)
+    return target
+
+
 def _staged(spark: SparkSession, source: str, target: str, schema) -> DataFrame:
     """The CSV export converted to Parquet once; cleaning and counting then read the Parquet.
 
@@ -150,10 +173,11 @@ def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return result
 
 
+def raw_tables(data_dir: str) -> dict[str, str]:
+    """The paths of the five input tables in a folder."""
+    return {name: table_path(data_dir, name) for name in RAW_SCHEMAS}
+
+
 def nightly_refresh_job(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None) -> DataFrame:
     """The refresh over a folder of Parquet input tables, writing under the shared folder."""
-    raw = {
-        name: table_path(data_dir, name)
-        for name in ("reviews", "applications", "genres", "application_genres", "application_categories")
-    }
-    return nightly_refresh(spark, raw, published.output_root(spark, "nightly_refresh"), as_of, raw_format="parquet")
+    return nightly_refresh(spark, raw_tables(data_dir), published.output_root(spark, "nightly_refresh"), as_of, raw_format="parquet")
