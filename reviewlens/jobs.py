@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import (
     approx, catalogue, cleaning, dashboard, keywords, market, market_research, profiling, reception, review_marts, sentiment, similar_games,
 )
-from reviewlens.plans import erasure, nightly, published, quarantine, reports
+from reviewlens.plans import erasure, facts, nightly, published, quarantine, reports
 from reviewlens.schemas import RAW_SCHEMAS
 from reviewlens.sources.files import read_input
 from reviewlens.sources.workspace import stored
@@ -27,12 +27,15 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_reviews(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    """Cleaned reviews projected to ``columns``, cleaned once and checkpointed.
+    """Cleaned reviews projected to ``columns``, cleaned once and stored.
 
     For jobs that read the cleaned reviews in several branches: each branch
     then scans the stored projection instead of repeating the cleaning
     shuffle, and a lost executor never sends the job back to the raw export.
+    Also for jobs over all reviews that need no text, which then stays out of the shuffle.
     """
+    if "review_text" not in columns:
+        return facts.clean_review_facts(read_input(spark, data_dir, "reviews"), columns)
     return stored(_reviews(spark, data_dir).select(*columns))
 
 
@@ -76,7 +79,8 @@ def clean_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_marts.daily_review_summary(_reviews(spark, data_dir))
+    columns = ["recommendationid", "appid", "author_steamid", "playtime_hours", "review_date", "is_positive"]
+    return review_marts.daily_review_summary(_stored_reviews(spark, data_dir, columns))
 
 
 def game_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +123,9 @@ def recommend_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reception.game_rating_history(_reviews(spark, data_dir), _apps(spark, data_dir))
+    return reception.game_rating_history(
+        _stored_reviews(spark, data_dir, ["appid", "review_date", "is_positive"]), _apps(spark, data_dir)
+    )
 
 
 def helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
