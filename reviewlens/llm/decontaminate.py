@@ -32,8 +32,8 @@ PASSAGE = 160
 #: item's parts of ``PART`` characters lies in it as a whole.
 SHORTEST_QUOTE = 80
 PART = 50
-#: Shorter items say too little: they turn up in clean texts by chance.
-LEAST_CHARS = 40
+#: Shorter items say little, so only texts that have them unchanged and as whole words hold them.
+LEAST_EDITED = 40
 #: Characters of passages that tasks hold at once.
 BLOCK_CHARS = 4_000_000
 
@@ -81,7 +81,10 @@ class Passages:
                 self.items.append(item)
                 self.points.append(points[at : at + width])
         lengths = np.array([len(p) for p in self.points])
-        self.budgets = (lengths * EDITS).astype(np.int64)
+        self.budgets = np.where(lengths < LEAST_EDITED, 0, lengths * EDITS).astype(np.int64)
+        self.tiny: dict[str, list[int]] = {}  # passages without a q-gram
+        for p in np.flatnonzero(lengths < Q).tolist():
+            self.tiny.setdefault("".join(map(chr, self.points[p])), []).append(p)
         self.bounds = lengths + 1 - Q - self.budgets * Q
         hashes = [qgrams(p) for p in self.points]
         of = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
@@ -95,7 +98,7 @@ class Passages:
         self.filter[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
         # Stretches that can hold a passage, for passages of about the same length together.
         groups = np.ceil(np.log(lengths) / np.log(1.25)).astype(int)
-        self.stretches = sorted({(int((lengths + self.budgets)[groups == g].max()), int(self.bounds[groups == g].min())) for g in set(groups.tolist())})
+        self.stretches = sorted({(int((lengths + self.budgets)[groups == g].max()), int(self.bounds[(groups == g) & (lengths >= Q)].min())) for g in set(groups[lengths >= Q].tolist())})
 
     def near(self, hit: np.ndarray) -> np.ndarray:
         """The hits in stretches that have enough of them for some passage."""
@@ -112,7 +115,7 @@ class Passages:
     def search(self, points: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Matches in texts that line feeds separate: passage, edits, start and length."""
         grams = qgrams(points)
-        if not len(grams):
+        if not len(grams) or not len(self.hashes):
             return
         at = self.near(self.filter[grams >> np.uint64(64 - _FILTER_BITS)])
         found = np.searchsorted(self.hashes, grams[at])
@@ -138,10 +141,16 @@ class Passages:
             width = int(self.budgets[p]) + 1
             low = b * width - PASSAGE
             match = align(self.points[p], points, low, low + 2 * width - 1, int(self.budgets[p]))
-            if match:
+            if match and (len(self.points[p]) >= LEAST_EDITED or stands_alone(points, *match[1:])):
                 yield p, *match
 
 
+def stands_alone(text: np.ndarray, start: int, length: int) -> bool:
+    """Whether no letter or digit touches the stretch of ``text``."""
+    around = [*text[max(start - 1, 0) : start], *text[start + length : start + length + 1]]
+    return not any(chr(c).isalnum() for c in around)
+
+
 def align(passage: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int, int] | None:
     """The best occurrence of ``passage`` in ``text`` that starts between ``low`` and ``high``: edits, start, length.
 
@@ -182,7 +191,7 @@ def blocks(benchmark: DataFrame, size: int = BLOCK_CHARS) -> Iterator[Passages]:
     items, chars = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL").distinct().toLocalIterator():
         text = normalize(row["text"])
-        if len(text) >= LEAST_CHARS:
+        if text:
             items.append((row["item_id"], text))
             chars += len(text)
         if chars >= size:
@@ -196,6 +205,8 @@ def _matches(known: Passages, texts: pa.Array) -> Iterator[tuple[int, int, int,
     """Row, passage, edits, start and length of every match."""
     for run in runs(texts):
         clean = [normalize(t or "") for t in texts.slice(run.first, len(run)).to_pylist()]
+        for row, text in enumerate(clean if known.tiny else []):
+            yield from ((run.first + row, p, 0, 0, len(text)) for p in known.tiny.get(text, []))
         borders = np.cumsum([0, *(len(t) + 1 for t in clean)])
         for p, edits, start, length in known.search(_code_points("\n".join(clean))):
             row = int(np.searchsorted(borders, start, "right")) - 1
@@ -208,7 +219,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``edits``, ``start`` and ``length`` describe the closest match of the longest passage found, in
     characters of the text in lower case with single spaces. Items (or passages of 160 characters of
     longer ones) count as held with edits of up to 8% of their length, and so do parts of 50
-    characters; every verbatim quote of 80 characters holds such a part. Items under 40 characters, null items and null
+    characters; every verbatim quote of 80 characters holds such a part. Items under 40 characters must
+    stand in the text unchanged, as whole words, and those under 8 must be all of it. Null and blank items and null
     texts match nothing. Each row of ``docs`` counts for itself; repeated items count once.
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
